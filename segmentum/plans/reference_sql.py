@@ -432,3 +432,78 @@ CUSTOMER_HISTORY_SCD2_SQL = f"""WITH {_PROFILE_STATE}, ch AS (
 SELECT v.customer_id, version, valid_from, valid_to, is_deleted, age, gender, city,
        CASE WHEN is_deleted THEN NULL ELSE base.b.signup_date END AS signup_date, channel
 FROM v LEFT JOIN base ON v.customer_id = base.customer_id"""
+
+_MEMBERS = f"""{LATEST}, {FEATURES}, {QCUT}, {CLEAN_BEHAVIOR}, mem AS (
+  SELECT q.customer_id, q.recency, q.frequency, q.monetary, q.rfm_total, q.rfm_segment,
+    coalesce(b.app_sessions_30d, 0) AS app_sessions_30d,
+    coalesce(b.pages_viewed_30d, 0) AS pages_viewed_30d,
+    coalesce(b.cart_abandons_30d, 0) AS cart_abandons_30d,
+    coalesce(b.wishlist_items, 0) AS wishlist_items,
+    coalesce(b.support_tickets, 0) AS support_tickets,
+    coalesce(b.email_opens_30d, 0) AS email_opens_30d,
+    coalesce(b.referrals_made, 0) AS referrals_made,
+    CASE q.rfm_segment WHEN 'Lost' THEN 0 WHEN 'At Risk' THEN 1 WHEN 'Potential' THEN 2
+      WHEN 'Loyal' THEN 3 ELSE 4 END AS kmeans_cluster
+  FROM qseg q LEFT JOIN beh b ON q.customer_id = b.customer_id
+)"""
+
+
+def _profile_cols() -> str:
+    cols = ["recency", "frequency", "monetary", "app_sessions_30d", "pages_viewed_30d",
+            "cart_abandons_30d", "wishlist_items", "email_opens_30d", "referrals_made",
+            "rfm_total"]
+    return ",\n  ".join(
+        f"CAST({_round(f'sum({c})', 'count(*)', 1, 2 if c == 'monetary' else 0, True)} AS DOUBLE) AS {c}"
+        for c in cols)
+
+
+_PROFILES = f"""{_MEMBERS}, prof AS (
+  SELECT kmeans_cluster, {_profile_cols()}
+  FROM mem GROUP BY kmeans_cluster
+), lab AS (
+  SELECT kmeans_cluster,
+    CASE WHEN monetary > (SELECT quantile_cont(monetary, 0.75) FROM prof) THEN 'High-Value'
+         WHEN recency < (SELECT quantile_cont(recency, 0.33) FROM prof) THEN 'Active-Occasional'
+         WHEN recency > (SELECT quantile_cont(recency, 0.67) FROM prof) THEN 'Dormant'
+         ELSE 'Regular' END AS cluster_label
+  FROM prof
+)"""
+
+CLUSTER_PROFILES_SQL = f"WITH {_PROFILES} SELECT * FROM prof"
+
+LABEL_CLUSTERS_SQL = f"WITH {_PROFILES} SELECT * FROM lab"
+
+CLUSTER_SUMMARY_SQL = f"""WITH {_PROFILES}
+SELECT m.kmeans_cluster, any_value(l.cluster_label) AS cluster_label, count(*) AS customers,
+       CAST(sum(m.monetary) AS DOUBLE) / count(*) AS avg_spend
+FROM mem m JOIN lab l ON m.kmeans_cluster = l.kmeans_cluster GROUP BY m.kmeans_cluster"""
+
+BEHAVIOR_BY_LABEL_SQL = f"""WITH {_PROFILES}, g AS (
+  SELECT l.cluster_label, s.signal,
+    avg(CASE s.signal WHEN 'app_sessions_30d' THEN m.app_sessions_30d
+         WHEN 'cart_abandons_30d' THEN m.cart_abandons_30d
+         WHEN 'wishlist_items' THEN m.wishlist_items ELSE m.referrals_made END)::DOUBLE AS mean
+  FROM mem m JOIN lab l ON m.kmeans_cluster = l.kmeans_cluster
+  CROSS JOIN (VALUES ('app_sessions_30d'), ('cart_abandons_30d'), ('wishlist_items'),
+                     ('referrals_made')) AS s(signal)
+  GROUP BY ALL)
+SELECT cluster_label, signal, mean,
+  CASE WHEN max(mean) OVER w <> min(mean) OVER w
+       THEN (mean - min(mean) OVER w) / (max(mean) OVER w - min(mean) OVER w) END AS normalized
+FROM g WINDOW w AS (PARTITION BY signal)"""
+
+CUSTOMER_FEATURES_SQL = f"""WITH {LATEST}, {FEATURES}, {QCUT}, {CLEAN_BEHAVIOR}, {REGISTERED}
+SELECT q.customer_id, CAST(q.recency AS DOUBLE) AS recency, CAST(q.frequency AS DOUBLE) AS frequency,
+  CAST(q.monetary AS DOUBLE) AS monetary,
+  CAST(coalesce(b.app_sessions_30d, 0) AS INTEGER) AS app_sessions_30d,
+  CAST(coalesce(b.pages_viewed_30d, 0) AS INTEGER) AS pages_viewed_30d,
+  CAST(coalesce(b.cart_abandons_30d, 0) AS INTEGER) AS cart_abandons_30d,
+  CAST(coalesce(b.wishlist_items, 0) AS INTEGER) AS wishlist_items,
+  CAST(coalesce(b.support_tickets, 0) AS INTEGER) AS support_tickets,
+  CAST(coalesce(b.email_opens_30d, 0) AS INTEGER) AS email_opens_30d,
+  CAST(coalesce(b.referrals_made, 0) AS INTEGER) AS referrals_made,
+  c.age, c.channel,
+  CAST(CASE lower(trim(c.channel)) WHEN 'web' THEN 1 WHEN 'in-store' THEN 2 ELSE 0 END AS INTEGER)
+    AS channel_enc
+FROM qseg q LEFT JOIN beh b ON q.customer_id = b.customer_id
+LEFT JOIN reg c ON q.customer_id = c.customer_id"""

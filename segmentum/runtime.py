@@ -32,3 +32,36 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/segmentum/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (like ``--py-files``).
+
+    Jobs that run pandas code on executors reference functions of this package;
+    when it is not installed on the executors, a zip of it is added once per
+    SparkContext.
+    """
+    import importlib.util
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_segmentum_shipped", False):
+        return
+    if spark.conf.get("spark.segmentum.shipPackage", "true") == "false":
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    spec = importlib.util.find_spec("segmentum")
+    if spec is None or not spec.origin:
+        return
+    folder = tempfile.mkdtemp(prefix="segmentum-pyfiles-")
+    archive = os.path.join(folder, "segmentum.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(here):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(here)))
+    sc.addPyFile(archive)
+    sc._segmentum_shipped = True
