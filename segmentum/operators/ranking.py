@@ -35,13 +35,14 @@ class Ordering:
 
 
 def exact_ranks(df: DataFrame, key: str, orderings: list[Ordering],
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, group: str | None = None) -> DataFrame:
     """Rank the rows of ``df`` by every ordering.
 
     Returns one row per key with the key, each ordered value column (original
     type), ``<name>_rank`` (1..N) per ordering and ``n``. Values travel with the
     ranked rows, so ``df`` is computed once. ``df`` must hold one row per
-    ``key``; a null key is allowed and sorts last.
+    ``key`` (per ``group`` when given: ranks and ``n`` are then per group, all
+    groups in the same pass); a null key is allowed and sorts last.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -50,11 +51,12 @@ def exact_ranks(df: DataFrame, key: str, orderings: list[Ordering],
     kflag = F.col(key).isNull().cast("int")
     kid = F.coalesce(F.col(key), F.lit(0)).cast("long")
 
+    gcol = [F.col(group).alias("g")] if group else [F.lit(0).alias("g")]
     parts = []
     for i, o in enumerate(orderings):
         v = F.col(o.value).cast("decimal(38,2)")
         parts.append(df.select(
-            F.lit(i).alias("o"),
+            *gcol, F.lit(i).alias("o"),
             F.col(o.value).isNull().cast("int").alias("vflag"),
             F.coalesce(-v if o.descending else v, F.lit(0).cast("decimal(38,2)")).alias("v"),
             kflag.alias("kflag"), kid.alias("kid")))
@@ -62,29 +64,29 @@ def exact_ranks(df: DataFrame, key: str, orderings: list[Ordering],
     for p in parts[1:]:
         long = long.unionByName(p)
 
-    order = ["o", "vflag", "v", "kflag", "kid"]
+    order = ["g", "o", "vflag", "v", "kflag", "kid"]
     numbered = (long.repartitionByRange(num_partitions, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("pid", F.spark_partition_id())
                 .withColumn("mid", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
 
-    counts = numbered.groupBy("pid", "o").agg(F.count(F.lit(1)).alias("cnt"),
+    counts = numbered.groupBy("pid", "g", "o").agg(F.count(F.lit(1)).alias("cnt"),
                                                F.min("mid").alias("first_mid"))
-    before = Window.partitionBy("o").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("g", "o").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "pid", "o", "first_mid",
+        "pid", "g", "o", "first_mid",
         F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("before"),
-        F.sum("cnt").over(Window.partitionBy("o")).alias("n"))
+        F.sum("cnt").over(Window.partitionBy("g", "o")).alias("n"))
     if num_partitions * len(orderings) <= _BROADCAST_OFFSETS_ROWS:
         offsets = F.broadcast(offsets)
-    ranked = (numbered.join(offsets, ["pid", "o"])
-              .select("kflag", "kid", "o", "n", "vflag", "v",
+    ranked = (numbered.join(offsets, ["pid", "g", "o"])
+              .select("g", "kflag", "kid", "o", "n", "vflag", "v",
                       (F.col("before") + F.col("mid") - F.col("first_mid") + 1).alias("rank")))
     values = {}
     for i, o in enumerate(orderings):
         values.setdefault(o.value, (i, o.descending))
-    wide = ranked.groupBy("kflag", "kid").agg(
+    wide = ranked.groupBy("g", "kflag", "kid").agg(
         F.max("n").alias("n"),
         *[F.max(F.when(F.col("o") == i, F.col("rank"))).alias(f"{o.name}_rank")
           for i, o in enumerate(orderings)],
@@ -93,7 +95,8 @@ def exact_ranks(df: DataFrame, key: str, orderings: list[Ordering],
         *[F.max(F.when(F.col("o") == i, F.col("vflag"))).alias(f"_f{i}")
           for i, _ in values.values()])
     types = dict(df.dtypes)
-    out = [F.when(F.col("kflag") == 0, F.col("kid")).cast(types[key]).alias(key)]
+    out = [F.col("g").alias(group)] if group else []
+    out.append(F.when(F.col("kflag") == 0, F.col("kid")).cast(types[key]).alias(key))
     for name, (i, desc) in values.items():
         raw = -F.col(f"_v{i}") if desc else F.col(f"_v{i}")
         out.append(F.when(F.col(f"_f{i}") == 0, raw).cast(types[name]).alias(name))

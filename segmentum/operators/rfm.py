@@ -14,8 +14,9 @@ Ranking is exact and distributed (:mod:`segmentum.operators.ranking`).
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentum.functions.scoring import (ntile_bucket, qcut_bucket, segment_ntile,
@@ -50,23 +51,24 @@ def rfm_features(latest: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         "customer_id", "last_purchase", "recency", "frequency", "monetary")
 
 
-def score_qcut(features: DataFrame, q: int = 5, keep_ranks: bool = False) -> DataFrame:
+def score_qcut(features: DataFrame, q: int = 5, keep_ranks: bool = False,
+               group: str | None = None) -> DataFrame:
     """Script-profile scores and segments of every buyer.
 
     ``features`` has customer_id, recency, frequency, monetary. Null recency and
     monetary become 0 before ranking.
     """
     base = features.select(
-        "customer_id",
+        *([group] if group else []), "customer_id",
         F.coalesce(F.col("recency"), F.lit(0)).alias("recency"),
         F.col("frequency"),
         F.coalesce(F.col("monetary"), F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)")
         .alias("monetary"))
     ranked = exact_ranks(base, "customer_id", [Ordering("r", "recency"),
                                                Ordering("f", "frequency"),
-                                               Ordering("m", "monetary")])
+                                               Ordering("m", "monetary")], group=group)
     scored = ranked.select(
-        "customer_id", "recency", "frequency", "monetary",
+        *([group] if group else []), "customer_id", "recency", "frequency", "monetary",
         (F.lit(q + 1) - qcut_bucket("r_rank", "n", q)).alias("r_score"),
         qcut_bucket("f_rank", "n", q).alias("f_score"),
         qcut_bucket("m_rank", "n", q).alias("m_score"),
@@ -109,3 +111,95 @@ def rfm_segments_ntile(latest: DataFrame, as_of=DEFAULT_AS_OF,
                        reverse_recency: bool = False) -> DataFrame:
     """SQL profile from deduplicated purchases, one row per customer-id group."""
     return score_ntile(ntile_groups(latest, as_of), reverse_recency)
+
+
+def monthly_snapshots(latest: DataFrame, as_of_dates: list[dt.date]) -> DataFrame:
+    """Script-profile segments of every buyer as of each date, in one ranking pass.
+
+    A snapshot at ``as_of`` uses dated purchases before it. Purchases are first
+    reduced to one row per buyer and period (the first snapshot date after the
+    purchase); each period row then feeds every later snapshot date (at most
+    ``len(as_of_dates)`` copies), and all snapshots are scored together with
+    ranks per date.
+    """
+    dates = sorted(set(as_of_dates))
+    first_after = F.lit(None).cast("date")
+    for d in reversed(dates):
+        first_after = F.when(F.col("txn_date") < F.lit(d), F.lit(d)).otherwise(first_after)
+    dated = (latest.where(F.col("customer_id").isNotNull() & F.col("txn_date").isNotNull())
+             .withColumn("first_as_of", first_after)
+             .where(F.col("first_as_of").isNotNull()))
+    per_period = (dated.groupBy("customer_id", "first_as_of")
+                  .agg(F.max("txn_date").alias("last_purchase"),
+                       F.count(F.lit(1)).alias("frequency"), F.sum("amount").alias("monetary")))
+    date_list = F.array(*[F.lit(d) for d in dates])
+    later = F.filter(date_list, lambda d: d >= F.col("first_as_of"))
+    exploded = per_period.select("customer_id", "last_purchase", "frequency", "monetary",
+                                 F.explode(later).alias("as_of"))
+    state = (exploded.groupBy("as_of", "customer_id")
+             .agg(F.max("last_purchase").alias("last_purchase"),
+                  F.sum("frequency").alias("frequency"), F.sum("monetary").alias("monetary"))
+             .withColumn("recency", F.datediff(F.col("as_of"), F.col("last_purchase"))))
+    return score_qcut(state, group="as_of")
+
+
+def approx_scores_qcut(features: DataFrame, eps: float = 0.01, q: int = 5,
+                       seed: int = 7) -> DataFrame:
+    """Script-profile scores from sampled rank boundaries instead of exact global ranks.
+
+    A Bernoulli sample of about ``16 / eps^2`` buyers (all of them when fewer)
+    gives, per metric, the (value, id) pairs at the q - 1 rank boundaries; every
+    buyer is then scored by comparing its pair with them, in one linear pass.
+    The rank error is about ``N / (2 sqrt(sample))``, a quarter of ``eps * N``
+    at the default size; with the full sample the scores are exact.
+    """
+    base = features.select(
+        "customer_id",
+        F.coalesce(F.col("recency"), F.lit(0)).cast("decimal(38,2)").alias("recency"),
+        F.col("frequency").cast("decimal(38,2)").alias("frequency"),
+        F.coalesce(F.col("monetary"), F.lit(0)).cast("decimal(38,2)").alias("monetary"))
+    n = base.count()
+    if n == 0:
+        return base.select("customer_id", *[F.lit(None).cast("int").alias(c) for c in
+                                             ("r_score", "f_score", "m_score", "rfm_total")],
+                           F.lit(None).cast("string").alias("rfm_segment"))
+    target = math.ceil(16 / eps ** 2)
+    fraction = min(1.0, target / n)
+    if fraction < 1.0:
+        h = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+        sample = base.where(h < fraction)
+    else:
+        sample = base
+    metrics = ["recency", "frequency", "monetary"]
+    long = sample.select("customer_id", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("v")) for m in metrics])).alias("x")
+    ).select("customer_id", "x.metric", "x.v")
+    s = long.groupBy("metric").agg(F.count(F.lit(1)).alias("s")).collect()
+    size = {r.metric: r.s for r in s}
+    # First rank (1-based, of N) whose bucket reaches j, for j = 2..q.
+    firsts = []
+    for j in range(2, q + 1):
+        r = 1
+        if n > 1:
+            r = max(1, math.ceil((j * (n - 1) - n + 2) / q) + 1)
+        firsts.append(r)
+    wanted = {m: sorted({min(size[m] - 1, max(0, round((r - 1) * size[m] / n))) for r in firsts
+                         if r <= n}) for m in metrics}
+    w = Window.partitionBy("metric").orderBy("v", "customer_id")
+    picked = (long.withColumn("pos", F.row_number().over(w) - 1)
+              .where(F.col("pos").isin(sorted({p for v in wanted.values() for p in v})))
+              .collect())
+    bounds = {m: [] for m in metrics}
+    for row in picked:
+        if row.pos in wanted[row.metric]:
+            bounds[row.metric].append((row.v, row.customer_id))
+    cols = []
+    for m, name in zip(metrics, ("r_score", "f_score", "m_score")):
+        b = F.lit(1)
+        for v, cid in sorted(bounds[m]):
+            ge = (F.col(m) > F.lit(v)) | ((F.col(m) == F.lit(v)) & (F.col("customer_id") >= cid))
+            b = b + F.when(ge, 1).otherwise(0)
+        cols.append((F.lit(q + 1) - b if m == "recency" else b).cast("int").alias(name))
+    scored = base.select("customer_id", *cols)
+    total = F.col("r_score") + F.col("f_score") + F.col("m_score")
+    return scored.withColumn("rfm_total", total).withColumn("rfm_segment", segment_qcut(total))

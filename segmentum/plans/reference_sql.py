@@ -507,3 +507,54 @@ SELECT q.customer_id, CAST(q.recency AS DOUBLE) AS recency, CAST(q.frequency AS
     AS channel_enc
 FROM qseg q LEFT JOIN beh b ON q.customer_id = b.customer_id
 LEFT JOIN reg c ON q.customer_id = c.customer_id"""
+
+
+def _snapshot_sql(dates: list[str]) -> str:
+    values = ", ".join(f"(DATE '{d}')" for d in dates)
+    return f"""{LATEST}, d(as_of) AS (VALUES {values}), st AS (
+  SELECT d.as_of, p.customer_id, CAST(d.as_of - max(p.txn_date) AS INTEGER) AS recency,
+         count(*) AS frequency, CAST(coalesce(sum(p.amount), 0) AS DECIMAL(20,2)) AS monetary
+  FROM latest p JOIN d ON p.txn_date < d.as_of
+  WHERE p.customer_id IS NOT NULL AND p.txn_date IS NOT NULL
+  GROUP BY d.as_of, p.customer_id
+), rk AS (
+  SELECT *, count(*) OVER (PARTITION BY as_of) AS n,
+    row_number() OVER (PARTITION BY as_of ORDER BY recency, customer_id) AS rr,
+    row_number() OVER (PARTITION BY as_of ORDER BY frequency, customer_id) AS fr,
+    row_number() OVER (PARTITION BY as_of ORDER BY monetary, customer_id) AS mr
+  FROM st
+), sc AS (
+  SELECT as_of, customer_id, CAST(6 - {_qcut('rr')} AS INTEGER) AS r_score,
+         CAST({_qcut('fr')} AS INTEGER) AS f_score, CAST({_qcut('mr')} AS INTEGER) AS m_score
+  FROM rk
+), snap AS (
+  SELECT *, CASE WHEN r_score + f_score + m_score <= 5 THEN 'Lost'
+              WHEN r_score + f_score + m_score <= 7 THEN 'At Risk'
+              WHEN r_score + f_score + m_score <= 10 THEN 'Potential'
+              WHEN r_score + f_score + m_score <= 12 THEN 'Loyal'
+              ELSE 'Champion' END AS rfm_segment
+  FROM sc
+)"""
+
+
+_MONTHS = [f"{y}-{m:02d}-01" for y in (2023, 2024) for m in range(1, 13)][1:] + ["2025-01-01"]
+
+SEGMENT_SNAPSHOT_HISTORY_SQL = f"""WITH {_snapshot_sql(_MONTHS)}
+SELECT as_of, customer_id, r_score, f_score, m_score, rfm_segment FROM snap"""
+
+SEGMENT_MIGRATION_SQL = f"""WITH {_snapshot_sql(['2024-07-01', '2025-01-01'])}
+SELECT coalesce(b.rfm_segment, 'New') AS from_segment, a.rfm_segment AS to_segment,
+       count(*) AS customers
+FROM snap a LEFT JOIN snap b ON a.customer_id = b.customer_id AND b.as_of = DATE '2024-07-01'
+WHERE a.as_of = DATE '2025-01-01' GROUP BY ALL"""
+
+CUSTOMER_360_TABLE_SQL = f"""WITH {_PROFILE_STATE}, cur AS ({CUSTOMER_PROFILE_UPSERT_SQL}),
+{LATEST}, {FEATURES}, {QCUT}, eng AS ({BEHAVIOR_ROLLUP_30D_SQL})
+SELECT c.customer_id, c.age, c.gender, c.city, c.signup_date, c.channel,
+       q.recency, q.frequency, q.monetary, q.rfm_segment,
+       coalesce(e.app_sessions_30d, 0) AS app_sessions_30d,
+       coalesce(e.pages_viewed_30d, 0) AS pages_viewed_30d,
+       coalesce(e.cart_abandons_30d, 0) AS cart_abandons_30d,
+       coalesce(e.email_opens_30d, 0) AS email_opens_30d
+FROM cur c LEFT JOIN qseg q ON c.customer_id = q.customer_id
+LEFT JOIN eng e ON c.customer_id = e.customer_id"""
