@@ -558,3 +558,42 @@ SELECT c.customer_id, c.age, c.gender, c.city, c.signup_date, c.channel,
        coalesce(e.email_opens_30d, 0) AS email_opens_30d
 FROM cur c LEFT JOIN qseg q ON c.customer_id = q.customer_id
 LEFT JOIN eng e ON c.customer_id = e.customer_id"""
+
+# Final states of the incremental and streaming jobs.
+
+PURCHASE_FEED_UPSERT_SQL = f"WITH {LATEST} SELECT * FROM latest"
+
+INCREMENTAL_RFM_UPSERT_SQL = f"""WITH {LATEST}
+SELECT customer_id, max(txn_date) AS last_purchase, count(*) AS frequency,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS monetary
+FROM latest WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+
+STREAMING_RFM_STATE_SQL = INCREMENTAL_RFM_UPSERT_SQL
+
+STREAMING_DAILY_REVENUE_SQL = f"""WITH {LATEST}
+SELECT txn_date, {_norm('category')} AS category, count(*) AS purchases,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS revenue
+FROM latest WHERE txn_date IS NOT NULL GROUP BY 1, 2"""
+
+_ALL_EVENTS = f"""ev AS (
+  SELECT DISTINCT ON (event_id) event_id, customer_id, {_EVENT_TYPE} AS event_type, event_ts,
+         received_at, channel, page_path
+  FROM engagement_events
+)"""
+
+ENGAGEMENT_EVENT_INGEST_SQL = f"""WITH {_ALL_EVENTS}
+SELECT * FROM ev WHERE event_type IN ('session_start', 'page_view', 'cart_abandon',
+  'wishlist_add', 'support_ticket', 'email_open', 'referral')"""
+
+STREAMING_ENGAGEMENT_DAILY_SQL = f"""WITH {_ALL_EVENTS}
+SELECT customer_id, CAST(event_ts AS DATE) AS event_date,
+  count(*) FILTER (WHERE event_type = 'session_start') AS sessions,
+  count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
+  count(*) FILTER (WHERE event_type = 'cart_abandon') AS cart_abandons,
+  count(*) FILTER (WHERE event_type = 'wishlist_add') AS wishlist_adds,
+  count(*) FILTER (WHERE event_type = 'support_ticket') AS support_tickets,
+  count(*) FILTER (WHERE event_type = 'email_open') AS email_opens,
+  count(*) FILTER (WHERE event_type = 'referral') AS referrals
+FROM ev WHERE customer_id IS NOT NULL AND event_type IN ('session_start', 'page_view',
+  'cart_abandon', 'wishlist_add', 'support_ticket', 'email_open', 'referral')
+GROUP BY 1, 2"""
