@@ -70,7 +70,14 @@ def clean_behavior(behavior: DataFrame) -> DataFrame:
         for c in BEHAVIOR_COUNTS])
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event_id (copies share the id) with the event type normalised."""
-    return (events.dropDuplicates(["event_id"])
-            .withColumn("event_type", norm_event_type("event_type")))
+def distinct_events(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per event_id with the event type normalised.
+
+    Rows that share an event_id are exact copies, so whole-row ``distinct``
+    gives one row per id; unlike ``dropDuplicates(["event_id"])`` it is a hash
+    aggregate that also drops copies map-side, before the shuffle. ``columns``
+    (which must include event_id) narrows the rows first, so the scan reads
+    only those columns.
+    """
+    rows = events.select(*columns) if columns else events
+    return rows.distinct().withColumn("event_type", norm_event_type("event_type"))

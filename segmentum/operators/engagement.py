@@ -28,8 +28,9 @@ DAILY_COLUMNS = {
 
 def counted_events(events: DataFrame) -> DataFrame:
     """Events of signed-in customers with a known, normalised type, each event_id once."""
-    return (distinct_events(events)
-            .where(F.col("customer_id").isNotNull() & F.col("event_type").isin(EVENT_TYPES)))
+    cols = ["event_id", "customer_id", "event_type", "event_ts"]
+    return (distinct_events(events.where(F.col("customer_id").isNotNull()), cols)
+            .where(F.col("event_type").isin(EVENT_TYPES)))
 
 
 def behavior_rollup(events: DataFrame, as_of=dt.date(2025, 1, 1), days: int = 30) -> DataFrame:
