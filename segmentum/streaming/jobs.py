@@ -58,14 +58,14 @@ def _run_batches(spark, root, folder, batch_days, rfm, revenue) -> PurchaseTable
     return tables
 
 
-def purchase_feed_upsert(spark: SparkSession, root: str, batch_days: int = 240,
+def purchase_feed_upsert(spark: SparkSession, root: str, batch_days: int = 365,
                          folder: str | None = None) -> DataFrame:
     """Merge the feed, in loaded_at order, into a purchases table keyed by txn_id."""
     folder = folder or run_folder(spark, "purchase_feed_upsert")
     return _run_batches(spark, root, folder, batch_days, False, False).purchases.read()
 
 
-def incremental_rfm_upsert(spark: SparkSession, root: str, batch_days: int = 240,
+def incremental_rfm_upsert(spark: SparkSession, root: str, batch_days: int = 365,
                            folder: str | None = None) -> DataFrame:
     """Per-buyer last purchase, frequency and spend, merged batch by batch."""
     folder = folder or run_folder(spark, "incremental_rfm_upsert")

@@ -83,11 +83,14 @@ def _signed(changes: DataFrame) -> DataFrame:
 
 
 def _apply_deltas(table: KeyedTable, deltas: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
-    """New values of the keys a batch touches: stored values plus signed deltas."""
+    """New values of every key a batch touches: stored values plus signed deltas.
+
+    A key whose count falls to 0 keeps a row with a 0 count, so the staged
+    frame lists every touched key; only rows with a non-zero count are stored.
+    """
     stored = table.rows_for(deltas.select(*keys))
     both = stored.unionByName(deltas.select(*stored.columns))
-    return (both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-            .where(F.col(sums[0]) != 0))
+    return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def apply_purchase_batch(batch: DataFrame, tables: PurchaseTables, batch_id,
@@ -111,8 +114,6 @@ def apply_purchase_batch(batch: DataFrame, tables: PurchaseTables, batch_id,
                          F.coalesce(F.col("s"), F.lit(0)).cast("decimal(20,2)").alias("s"))
             return _apply_deltas(tables.daily, d, ["customer_id", "txn_date"], ["n", "na", "s"])
         stage_daily = log.stage(batch_id, "daily", daily_values)
-        touched = log.stage(batch_id, "touched_daily", lambda: signed.where(
-            F.col("customer_id").isNotNull()).select("customer_id", "txn_date").distinct())
     if revenue:
         def revenue_values():
             r = (signed.where(F.col("txn_date").isNotNull())
@@ -126,14 +127,11 @@ def apply_purchase_batch(batch: DataFrame, tables: PurchaseTables, batch_id,
             return _apply_deltas(tables.revenue, r, ["txn_date", "category"],
                                  ["purchases", "na", "revenue"])
         stage_rev = log.stage(batch_id, "revenue", revenue_values)
-        touched_rev = log.stage(batch_id, "touched_revenue", lambda: signed.where(
-            F.col("txn_date").isNotNull()).select(
-            "txn_date", norm("category").alias("category")).distinct())
     tables.purchases.replace(changes.select("txn_id"),
                              changes.select(*PURCHASES.fieldNames()))
     if rfm:
-        tables.daily.replace(touched, stage_daily)
-        buyers = touched.select("customer_id").distinct()
+        tables.daily.replace(stage_daily, stage_daily.where(F.col("n") != 0))
+        buyers = stage_daily.select("customer_id").distinct()
         per_day = tables.daily.rows_for(buyers, ["customer_id"])
         state = (per_day.groupBy("customer_id")
                  .agg(F.max("txn_date").alias("last_purchase"), F.sum("n").alias("frequency"),
@@ -142,7 +140,7 @@ def apply_purchase_batch(batch: DataFrame, tables: PurchaseTables, batch_id,
                          F.when(F.col("na") > 0, F.col("s")).cast("decimal(20,2)").alias("monetary")))
         tables.rfm.replace(buyers, state)
     if revenue:
-        tables.revenue.replace(touched_rev, stage_rev)
+        tables.revenue.replace(stage_rev, stage_rev.where(F.col("purchases") != 0))
     log.mark_done(batch_id)
 
 
