@@ -8,9 +8,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PROFILE = ["age", "gender", "city", "channel"]
 
+# Stored profile state: the live profile plus the applied change's version and
+# a tombstone flag, so later merges of the same or older changes are no-ops.
+PROFILE_STATE = T.StructType([
+    T.StructField("customer_id", T.LongType()), T.StructField("age", T.IntegerType()),
+    T.StructField("gender", T.StringType()), T.StructField("city", T.StringType()),
+    T.StructField("channel", T.StringType()), T.StructField("signup_date", T.DateType()),
+    T.StructField("is_deleted", T.BooleanType()),
+    T.StructField("changed_at", T.TimestampNTZType()), T.StructField("update_id", T.LongType()),
+])
+
+HISTORY = T.StructType([
+    T.StructField("customer_id", T.LongType()), T.StructField("version", T.IntegerType()),
+    T.StructField("valid_from", T.TimestampNTZType()), T.StructField("valid_to", T.TimestampNTZType()),
+    T.StructField("is_deleted", T.BooleanType()), T.StructField("age", T.IntegerType()),
+    T.StructField("gender", T.StringType()), T.StructField("city", T.StringType()),
+    T.StructField("signup_date", T.DateType()), T.StructField("channel", T.StringType()),
+])
+
+
+def base_state(customers: DataFrame) -> DataFrame:
+    """Profile state of the register alone: base rows, no change applied."""
+    b = base_profiles(customers)
+    return b.select("customer_id", *PROFILE, "signup_date", F.lit(False).alias("is_deleted"),
+                    F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+                    F.lit(None).cast("long").alias("update_id"))
+
 
 def base_profiles(customers: DataFrame) -> DataFrame:
     """One row per customer id; differing rows resolve to the least row, nulls last."""

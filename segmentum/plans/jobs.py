@@ -21,6 +21,7 @@ from segmentum.operators.ranking import Ordering, exact_ranks
 from segmentum.runtime import run_folder
 from segmentum.sources import quality
 from segmentum.sources.tables import read_table
+from segmentum.streaming.state import KeyedTable, exists
 
 AS_OF = rfm.DEFAULT_AS_OF
 
@@ -226,13 +227,33 @@ def customer_profile_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_profile_upsert(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
-    """Merge the change feed into a customers table keyed by customer_id; return live rows."""
-    table_dir = table_dir or run_folder(spark, "customer_profile_upsert")
-    state = customer_profile_state(spark, root)
-    state.write.mode("overwrite").parquet(table_dir)
-    return profiles.current_profiles(spark.read.parquet(table_dir))
-
-
-def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.profile_history(read_table(spark, root, "customers"),
-                                    read_table(spark, root, "customer_updates"))
+    """Merge the change feed into a customers table keyed by customer_id; return live rows.
+
+    The table is loaded from the register once, then every feed merge touches
+    only the customers it changes. Changes apply by (changed_at, update_id), so
+    arrival order does not matter and replaying a feed leaves the table as it is.
+    """
+    table = KeyedTable(spark, table_dir or run_folder(spark, "customer_profile_upsert"),
+                       profiles.PROFILE_STATE, ["customer_id"])
+    if not exists(spark, table.path):
+        base = profiles.base_state(read_table(spark, root, "customers"))
+        table.replace(base.select("customer_id"), base)
+    merge_profile_feed(table, read_table(spark, root, "customer_updates"))
+    return profiles.current_profiles(table.read())
+
+
+def merge_profile_feed(table: KeyedTable, updates: DataFrame) -> None:
+    """Apply a batch of profile changes to a stored profile state table."""
+    ids = updates.select("customer_id").distinct()
+    merged = profiles.merge_profile_state(table.rows_for(ids), updates)
+    table.replace(ids, merged)
+
+
+def customer_history_scd2(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Versioned profile history, written as a table keyed by customer_id and version."""
+    table = KeyedTable(spark, table_dir or run_folder(spark, "customer_history_scd2"),
+                       profiles.HISTORY, ["customer_id", "version"], bucket_by=["customer_id"])
+    history = profiles.profile_history(read_table(spark, root, "customers"),
+                                       read_table(spark, root, "customer_updates"))
+    table.replace(history.select("customer_id", "version"), history)
+    return table.read()

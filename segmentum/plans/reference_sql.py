@@ -597,3 +597,28 @@ SELECT customer_id, CAST(event_ts AS DATE) AS event_date,
 FROM ev WHERE customer_id IS NOT NULL AND event_type IN ('session_start', 'page_view',
   'cart_abandon', 'wishlist_add', 'support_ticket', 'email_open', 'referral')
 GROUP BY 1, 2"""
+
+LOAD_RETAIL_TABLES_SQL = f"""WITH {LATEST},
+ids AS (SELECT DISTINCT customer_id FROM customers WHERE customer_id IS NOT NULL),
+c AS (SELECT DISTINCT * FROM customers),
+ci AS (SELECT customer_id, count(*) AS images FROM c GROUP BY customer_id),
+cr AS (SELECT coalesce(ci.images > 1, false) OR coalesce(length(c.gender) > 10, false)
+              OR coalesce(length(c.city) > 30, false) OR coalesce(length(c.channel) > 20, false) AS rej
+       FROM c LEFT JOIN ci ON c.customer_id = ci.customer_id),
+b AS (SELECT DISTINCT * FROM behavior),
+bi AS (SELECT customer_id, count(*) AS images FROM b GROUP BY customer_id),
+br AS (SELECT coalesce(bi.images > 1, false)
+              OR (b.customer_id IS NOT NULL AND b.customer_id NOT IN (SELECT customer_id FROM ids)) AS rej
+       FROM b LEFT JOIN bi ON b.customer_id = bi.customer_id),
+pr AS (SELECT (p.customer_id IS NOT NULL AND p.customer_id NOT IN (SELECT customer_id FROM ids))
+              OR coalesce(length(p.category) > 30, false) OR coalesce(length(p.payment) > 20, false)
+              OR coalesce(length(p.true_segment) > 20, false) AS rej
+       FROM latest p),
+allr AS (SELECT 'customers' AS table_name, rej FROM cr UNION ALL SELECT 'purchases', rej FROM pr
+         UNION ALL SELECT 'behavior', rej FROM br)
+SELECT t.table_name, o.outcome,
+       count(a.rej) FILTER (WHERE (o.outcome = 'rejected') = a.rej) AS rows
+FROM (VALUES ('customers'), ('purchases'), ('behavior')) AS t(table_name)
+CROSS JOIN (VALUES ('kept'), ('rejected')) AS o(outcome)
+LEFT JOIN allr a ON a.table_name = t.table_name
+GROUP BY t.table_name, o.outcome"""
