@@ -25,12 +25,20 @@ def _whole():
     return Window.partitionBy()
 
 
-def _per_customer_dim(latest: DataFrame, dim: str) -> DataFrame:
-    """Purchases, spend and priced purchases per buyer and normalised ``dim``."""
-    return (latest.where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id", norm(dim).alias(dim))
+def per_customer_dim(latest: DataFrame, dim: str) -> DataFrame:
+    """Purchases, spend, priced purchases and latest date per customer id and normalised ``dim``.
+
+    The null customer id is kept as a group, so the per-customer RFM groups can
+    be derived from this table too (see :func:`segmentum.operators.rfm.groups_from_dim`)
+    and the purchases are scanned and deduplicated once for both.
+    """
+    return (latest.groupBy("customer_id", norm(dim).alias(dim))
             .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"),
-                 F.count("amount").alias("na")))
+                 F.count("amount").alias("na"), F.max("txn_date").alias("last")))
+
+
+def _per_customer_dim(latest: DataFrame, dim: str) -> DataFrame:
+    return per_customer_dim(latest, dim)
 
 
 def segment_summary(segments: DataFrame) -> DataFrame:
@@ -51,9 +59,9 @@ def segment_summary(segments: DataFrame) -> DataFrame:
     ).orderBy(F.col("avg_spend").desc_nulls_last(), "rfm_segment")
 
 
-def category_by_segment(latest: DataFrame, segments: DataFrame) -> DataFrame:
+def category_by_segment(latest: DataFrame, segments: DataFrame, per: DataFrame | None = None) -> DataFrame:
     """Purchases, spend and average order value per segment and normalised category."""
-    per = _per_customer_dim(latest, "category")
+    per = per if per is not None else _per_customer_dim(latest, "category")
     g = (per.join(segments.select("customer_id", "rfm_segment"), "customer_id")
          .groupBy("rfm_segment", "category")
          .agg(F.sum("n").alias("transactions"), F.sum("s").alias("s"), F.sum("na").alias("na")))
@@ -64,9 +72,9 @@ def category_by_segment(latest: DataFrame, segments: DataFrame) -> DataFrame:
     ).orderBy("rfm_segment", F.col("total_spend").desc_nulls_last(), "category")
 
 
-def payment_by_segment(latest: DataFrame, segments: DataFrame) -> DataFrame:
+def payment_by_segment(latest: DataFrame, segments: DataFrame, per: DataFrame | None = None) -> DataFrame:
     """Payment method mix within each segment."""
-    per = _per_customer_dim(latest, "payment")
+    per = per if per is not None else _per_customer_dim(latest, "payment")
     g = (per.join(segments.select("customer_id", "rfm_segment"), "customer_id")
          .groupBy("rfm_segment", "payment")
          .agg(F.sum("n").alias("txn_count"), F.sum("s").alias("s"), F.sum("na").alias("na")))
@@ -177,8 +185,9 @@ def high_value_customers(latest: DataFrame, multiple=2) -> DataFrame:
     m = Decimal(str(multiple))
     scale = max(0, -m.as_tuple().exponent)
     m_int = int(m.scaleb(scale))
-    total = tot.select((F.col("t") * 100).cast("decimal(38,0)")).scalar()
-    groups = tot.select(F.col("g").cast("decimal(38,0)")).scalar()
+    both = tot.select(F.struct((F.col("t") * 100).cast("decimal(38,0)").alias("t"),
+                               F.col("g").cast("decimal(38,0)").alias("g"))).scalar()
+    total, groups = both["t"], both["g"]
     lhs = (F.col("total_spend") * 100).cast("decimal(38,0)") * groups * F.lit(10 ** scale)
     rhs = total * F.lit(m_int)
     return (per.where(F.col("total_spend").isNotNull() & (lhs > rhs))
@@ -198,16 +207,17 @@ def high_value_profile(high_value: DataFrame, customers: DataFrame, limit: int =
                        *[F.col(k).asc_nulls_last() for k in keys]).limit(limit)
 
 
-def _segment_category_spend(latest: DataFrame, segments: DataFrame) -> DataFrame:
-    per = _per_customer_dim(latest, "category").where(F.col("category").isNotNull())
+def _segment_category_spend(latest: DataFrame, segments: DataFrame, per=None) -> DataFrame:
+    per = per if per is not None else _per_customer_dim(latest, "category")
+    per = per.where(F.col("category").isNotNull())
     return (per.join(segments.select("customer_id", "rfm_segment"), "customer_id")
             .groupBy("rfm_segment", "category")
             .agg(F.coalesce(F.sum("s"), F.lit(0)).cast("decimal(20,2)").alias("spend")))
 
 
-def _segment_category_grid(latest: DataFrame, segments: DataFrame) -> DataFrame:
+def _segment_category_grid(latest: DataFrame, segments: DataFrame, per=None) -> DataFrame:
     """All five segments x every category bought by a scored buyer, spend 0 where none."""
-    spend = _segment_category_spend(latest, segments)
+    spend = _segment_category_spend(latest, segments, per)
     grid = (spend.select("category").distinct()
             .select("category", F.explode(F.array(*[F.lit(s) for s in SEGMENTS]))
                     .alias("rfm_segment")))
@@ -216,9 +226,9 @@ def _segment_category_grid(latest: DataFrame, segments: DataFrame) -> DataFrame:
                     F.coalesce("spend", F.lit(0).cast("decimal(20,2)")).alias("spend")))
 
 
-def category_pivot(latest: DataFrame, segments: DataFrame) -> DataFrame:
+def category_pivot(latest: DataFrame, segments: DataFrame, per: DataFrame | None = None) -> DataFrame:
     """Segment x category spend grid, one map per segment; all five segments appear."""
-    grid = _segment_category_grid(latest, segments)
+    grid = _segment_category_grid(latest, segments, per)
     rows = (grid.groupBy("rfm_segment")
             .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("category", "spend"))))
                  .alias("spend")))
@@ -230,9 +240,9 @@ def category_pivot(latest: DataFrame, segments: DataFrame) -> DataFrame:
             .orderBy(_segment_order("rfm_segment")))
 
 
-def category_share(latest: DataFrame, segments: DataFrame) -> DataFrame:
+def category_share(latest: DataFrame, segments: DataFrame, per: DataFrame | None = None) -> DataFrame:
     """Each category's percent of every segment's spend, zero cells included."""
-    grid = _segment_category_grid(latest, segments)
+    grid = _segment_category_grid(latest, segments, per)
     seg_total = F.sum("spend").over(Window.partitionBy("rfm_segment"))
     return grid.select("rfm_segment", "category", "spend",
                        (F.col("spend").cast("double") * 100 /

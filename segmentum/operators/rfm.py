@@ -45,6 +45,20 @@ def per_customer(latest: DataFrame, as_of=DEFAULT_AS_OF, keep_null_id: bool = Fa
             .withColumn("recency", F.datediff(_as_of(as_of), F.col("last_purchase"))))
 
 
+def groups_from_dim(per_dim: DataFrame, as_of=DEFAULT_AS_OF, keep_null_id: bool = True) -> DataFrame:
+    """Per customer-id RFM groups rolled up from per (customer, dimension) totals.
+
+    ``per_dim`` has customer_id, n (purchases), s (spend) and last (latest date)
+    per customer and dimension value; the result equals :func:`ntile_groups`
+    (or the buyers of :func:`rfm_features` with ``keep_null_id=False``).
+    """
+    rows = per_dim if keep_null_id else per_dim.where(F.col("customer_id").isNotNull())
+    return (rows.groupBy("customer_id")
+            .agg(F.max("last").alias("last_purchase"), F.sum("n").alias("frequency"),
+                 F.sum("s").cast("decimal(20,2)").alias("monetary"))
+            .withColumn("recency", F.datediff(_as_of(as_of), F.col("last_purchase"))))
+
+
 def rfm_features(latest: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per non-null buyer: last_purchase, recency, frequency, monetary."""
     return per_customer(latest, as_of).select(

@@ -90,14 +90,30 @@ def segment_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.segment_summary(ntile_segments(spark, root))
 
 
+def _per_dim(spark, root, dim):
+    """Deduplicated purchases rolled up per customer id and ``dim``, materialised once
+    so the segment ranking and the report share one scan of the purchases."""
+    return reports.per_customer_dim(latest_purchases(spark, root), dim).checkpoint()
+
+
+def _ntile_from(per, as_of=AS_OF):
+    g = rfm.groups_from_dim(per, as_of)
+    return rfm.score_ntile(g.select("customer_id", F.col("recency").alias("recency_days"),
+                                    "frequency", "monetary"))
+
+
+def _qcut_from(per, as_of=AS_OF):
+    return rfm.score_qcut(rfm.groups_from_dim(per, as_of, keep_null_id=False))
+
+
 def category_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    latest = latest_purchases(spark, root)
-    return reports.category_by_segment(latest, rfm.rfm_segments_ntile(latest))
+    per = _per_dim(spark, root, "category")
+    return reports.category_by_segment(None, _ntile_from(per), per)
 
 
 def payment_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    latest = latest_purchases(spark, root)
-    return reports.payment_by_segment(latest, rfm.rfm_segments_ntile(latest))
+    per = _per_dim(spark, root, "payment")
+    return reports.payment_by_segment(None, _ntile_from(per), per)
 
 
 def behavior_by_segment(spark: SparkSession, root: str) -> DataFrame:
@@ -135,13 +151,13 @@ def high_value_profile(spark: SparkSession, root: str, multiple=2, limit: int =
 # Script-profile segment reports
 
 def category_pivot(spark: SparkSession, root: str) -> DataFrame:
-    latest = latest_purchases(spark, root)
-    return reports.category_pivot(latest, rfm.rfm_segments_qcut(latest))
+    per = _per_dim(spark, root, "category")
+    return reports.category_pivot(per, _qcut_from(per), per)
 
 
 def category_share(spark: SparkSession, root: str) -> DataFrame:
-    latest = latest_purchases(spark, root)
-    return reports.category_share(latest, rfm.rfm_segments_qcut(latest))
+    per = _per_dim(spark, root, "category")
+    return reports.category_share(per, _qcut_from(per), per)
 
 
 def segment_distribution(spark: SparkSession, root: str) -> DataFrame:
