@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from segmentum.functions.numeric import ratio, round_ratio
 from segmentum.functions.scoring import SEGMENTS
 from segmentum.functions.text import norm, trim_blanks
-from segmentum.sources.schemas import BEHAVIOR_COUNTS
 
 
 def _whole():

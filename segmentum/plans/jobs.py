@@ -8,7 +8,6 @@ date 2025-01-01, five tiles, a 2x high-value cut, top 15).
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -67,30 +67,31 @@ class KeyedTable:
             cond = e if cond is None else cond & e
         return cond
 
-    def _touched(self, keys: DataFrame, cols: list[str]) -> DataFrame:
-        return keys.select(self.bucket_of(keys).alias("bucket")).distinct()
+    def _touched(self, keys: DataFrame) -> list[int]:
+        """Buckets the keys hash to; at most ``buckets`` numbers reach the driver."""
+        return [r[0] for r in keys.select(self.bucket_of(keys)).distinct().collect()]
 
     def rows_for(self, keys: DataFrame, cols: list[str] | None = None) -> DataFrame:
         """Live rows matching ``keys`` on ``cols`` (the key, or columns that include
-        the bucket columns). The semi-join on bucket lets dynamic partition
-        pruning skip every bucket the keys do not hash to."""
+        the bucket columns); only the buckets the keys hash to are read."""
         cols = cols or self.key
         keys = keys.select(*cols).distinct()
-        raw = self._raw().where(F.col("_live"))
-        raw = raw.join(F.broadcast(self._touched(keys, cols)), "bucket", "left_semi")
+        raw = self._raw().where(F.col("bucket").isin(self._touched(keys)) & F.col("_live"))
         return (raw.join(keys, self._match(raw, keys, cols), "left_semi")
                 .select(*self.schema.fieldNames()))
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete every row whose key is in ``keys`` and insert ``rows`` (keys among ``keys``)."""
         keys = keys.select(*self.key).distinct()
-        touched = self._touched(keys, self.key)
-        raw = self._raw().where(F.col("_live")).join(F.broadcast(touched), "bucket", "left_semi")
+        touched = self._touched(keys)
+        if not touched:
+            return
+        raw = self._raw().where(F.col("bucket").isin(touched) & F.col("_live"))
         kept = raw.join(keys, self._match(raw, keys), "left_anti").select(*self.schema.fieldNames())
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
         new = typed.unionByName(kept)
         new = new.select("*", F.lit(True).alias("_live"), self.bucket_of(new).alias("bucket"))
-        holders = touched.select(
+        holders = self.spark.createDataFrame([(b,) for b in touched], "bucket int").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
             F.lit(False).alias("_live"), "bucket")
         out = new.unionByName(holders).checkpoint()
