@@ -37,13 +37,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (like ``--py-files``).
 
-    Jobs that run pandas code on executors reference functions of this package;
-    when it is not installed on the executors, a zip of it is added once per
-    SparkContext.
+    Jobs that run pandas code on executors reference functions of this package.
+    Unless ``spark.segmentum.shipPackage`` is ``false`` (the package is
+    installed on the executors), a zip of it is written once to the shared
+    checkpoint folder and added to the SparkContext.
     """
-    import importlib.util
+    import hashlib
+    import io
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
@@ -52,16 +53,22 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get("spark.segmentum.shipPackage", "true") == "false":
         return
     here = os.path.dirname(os.path.abspath(__file__))
-    spec = importlib.util.find_spec("segmentum")
-    if spec is None or not spec.origin:
-        return
-    folder = tempfile.mkdtemp(prefix="segmentum-pyfiles-")
-    archive = os.path.join(folder, "segmentum.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for base, _, files in os.walk(here):
-            for f in files:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        for base, _, files in sorted(os.walk(here)):
+            for f in sorted(files):
                 if f.endswith(".py"):
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(here)))
-    sc.addPyFile(archive)
+    data = buf.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:16]
+    target = f"{checkpoint_root(spark)}/segmentum/pyfiles/{digest}/segmentum.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        out.write(bytearray(data))
+        out.close()
+    sc.addPyFile(target)
     sc._segmentum_shipped = True
