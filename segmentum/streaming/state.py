@@ -2,10 +2,10 @@
 
 A :class:`KeyedTable` is a folder partitioned by ``bucket`` = hash of its bucket
 columns. Replacing a set of keys rewrites only the buckets those keys hash to
-(dynamic partition overwrite). The rewritten buckets are materialised with a
-reliable checkpoint first, so a write never reads the files it replaces. Each
-rewritten bucket keeps one placeholder row, so a bucket whose last key goes
-away is still overwritten.
+(dynamic partition overwrite). That mode writes new files to a staging folder
+and swaps whole bucket folders only when the job commits, so the job can read
+the buckets it replaces. Each rewritten bucket keeps one placeholder row, so a
+bucket whose last key goes away is still overwritten.
 
 A batch is applied in three idempotent steps: (1) stage everything derived from
 the state before the batch under ``stage/<id>``, once; (2) replace keys from the
@@ -94,7 +94,7 @@ class KeyedTable:
         holders = self.spark.createDataFrame([(b,) for b in touched], "bucket int").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
             F.lit(False).alias("_live"), "bucket")
-        out = new.unionByName(holders).checkpoint()
+        out = new.unionByName(holders)
         (out.repartition("bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
 
