@@ -23,43 +23,47 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _row(df: DataFrame, name: str, rule: str, column: str, value) -> DataFrame:
-    return df.select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
-                     F.lit(column).alias("column_name"), value.cast("long").alias("violations"))
+def _rows(one_row: DataFrame, table: str, checks: list[tuple[str, str, str]]) -> DataFrame:
+    """Turn a one-row aggregate into one (table, rule, column, violations) row per check."""
+    return one_row.select(F.explode(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                 F.lit(column).alias("column_name"), F.col(field).cast("long").alias("violations"))
+        for rule, column, field in checks])).alias("r")).select("r.*")
 
 
 def check_constraints(customers: DataFrame, purchases: DataFrame,
                       behavior: DataFrame) -> DataFrame:
     """Violations of the declared keys, foreign keys and lengths; the tables are not changed.
 
-    Per table one pass groups the rows by value (repeats), then by key
-    (differing images), so each table is shuffled twice at most.
+    Per table: one scan counts null keys and over-long values; one grouping by
+    whole row and then by key counts repeated rows and keys with differing rows;
+    the foreign-key check anti-joins one row per referenced id.
     """
     tables = {"customers": customers, "purchases": purchases, "behavior": behavior}
     parts = []
     for name, df in tables.items():
         key = KEYS[name]
+        limits = DECLARED_LENGTHS[name]
+        plain = df.agg(F.count_if(F.col(key).isNull()).alias("null_key"),
+                       *[F.count_if(F.length(c) > n).alias(f"long_{c}") for c, n in limits.items()])
+        parts.append(_rows(plain, name, [("null_key", key, "null_key")]
+                           + [("too_long", c, f"long_{c}") for c in limits]))
         distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-        per_key = (distinct_rows.where(F.col(key).isNotNull()).groupBy(key)
-                   .agg(F.count(F.lit(1)).alias("_images")))
-        parts.append(_row(per_key.agg(F.count_if(F.col("_images") > 1).alias("v")),
-                          name, "duplicate_key", key, F.col("v")))
-        parts.append(_row(distinct_rows.agg(F.sum(F.col("_c") - 1).alias("v")),
-                          name, "repeated_row", "*", F.coalesce(F.col("v"), F.lit(0))))
-        parts.append(_row(df.agg(F.count_if(F.col(key).isNull()).alias("v")),
-                          name, "null_key", key, F.col("v")))
+        per_key = distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_images"),
+                                                 F.sum("_c").alias("_rows"))
+        keyed = per_key.agg(
+            F.count_if(F.col(key).isNotNull() & (F.col("_images") > 1)).alias("dup"),
+            F.coalesce(F.sum(F.col("_rows") - F.col("_images")), F.lit(0)).alias("rep"))
+        parts.append(_rows(keyed, name, [("duplicate_key", key, "dup"), ("repeated_row", "*", "rep")]))
     ids = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     for name, df in (("purchases", purchases), ("behavior", behavior)):
-        orphans = (df.where(F.col("customer_id").isNotNull())
-                   .join(ids, "customer_id", "left_anti").agg(F.count(F.lit(1)).alias("v")))
-        parts.append(_row(orphans, name, "orphan", "customer_id", F.col("v")))
-    for name, limits in DECLARED_LENGTHS.items():
-        if not limits:
-            continue
-        df = tables[name]
-        counts = df.agg(*[F.count_if(F.length(c) > n).alias(c) for c, n in limits.items()])
-        for c in limits:
-            parts.append(_row(counts, name, "too_long", c, F.col(c)))
+        # One row per referenced id before the anti-join: a very active account
+        # becomes one row instead of a skewed join partition.
+        per_id = (df.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+                  .agg(F.count(F.lit(1)).alias("_rows")))
+        orphans = (per_id.join(ids, "customer_id", "left_anti")
+                   .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("v")))
+        parts.append(_rows(orphans, name, [("orphan", "customer_id", "v")]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
