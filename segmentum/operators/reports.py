@@ -306,39 +306,42 @@ def segment_members(segments: DataFrame, customers: DataFrame, segment: str = "A
             .select("customer_id", "recency", "frequency", "monetary", "rfm_total", "channel"))
 
 
+_METRICS = (("recency", "r_rank"), ("frequency", "f_rank"), ("monetary", "m_rank"))
+
+
+def _metric_rows(one_row: DataFrame) -> DataFrame:
+    """Explode a one-row frame with ``mean_<m>`` and ``median_<m>`` into one row per metric."""
+    return one_row.select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(f"mean_{m}").alias("mean"),
+                 F.col(f"median_{m}").alias("median")) for m, _ in _METRICS])).alias("r")
+    ).select("r.*")
+
+
 def rfm_stats(ranked: DataFrame) -> DataFrame:
     """Mean and exact median of recency, frequency and monetary.
 
     ``ranked`` carries the exact ascending ranks from scoring, so the median is
     the value at rank ceil(N/2) (and the next one when N is even) without
-    gathering all values in one task.
+    gathering all values in one task. All six figures come from one aggregation.
     """
-    rows = []
-    for metric, rank in (("recency", "r_rank"), ("frequency", "f_rank"), ("monetary", "m_rank")):
+    aggs = []
+    for metric, rank in _METRICS:
         mid = ((F.col(rank) == F.floor((F.col("n") + 1) / 2)) |
                (F.col(rank) == F.floor(F.col("n") / 2) + 1))
-        rows.append(ranked.agg(
-            F.lit(metric).alias("metric"),
-            (F.sum(metric).cast("double") / F.count(metric)).alias("mean"),
-            F.avg(F.when(mid, F.col(metric).cast("decimal(38,2)"))).cast("double").alias("median")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        aggs += [(F.sum(metric).cast("double") / F.count(metric)).alias(f"mean_{metric}"),
+                 F.avg(F.when(mid, F.col(metric).cast("decimal(38,2)"))).cast("double")
+                 .alias(f"median_{metric}")]
+    return _metric_rows(ranked.agg(*aggs))
 
 
 def approx_rfm_stats(segments: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Exact mean and sketch-based median (rank error about N / accuracy)."""
-    rows = []
-    for metric in ("recency", "frequency", "monetary"):
-        rows.append(segments.agg(
-            F.lit(metric).alias("metric"),
-            (F.sum(metric).cast("double") / F.count(metric)).alias("mean"),
-            F.percentile_approx(F.col(metric).cast("double"), 0.5, accuracy).alias("median")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    """Exact mean and sketch-based median (rank error about N / accuracy), in one aggregation."""
+    aggs = []
+    for metric, _ in _METRICS:
+        aggs += [(F.sum(metric).cast("double") / F.count(metric)).alias(f"mean_{metric}"),
+                 F.percentile_approx(F.col(metric).cast("double"), 0.5, accuracy)
+                 .alias(f"median_{metric}")]
+    return _metric_rows(segments.agg(*aggs))
 
 
 def true_segment_agreement(latest: DataFrame, segments: DataFrame) -> DataFrame:
