@@ -51,18 +51,18 @@ def exact_ranks(df: DataFrame, key: str, orderings: list[Ordering],
     kflag = F.col(key).isNull().cast("int")
     kid = F.coalesce(F.col(key), F.lit(0)).cast("long")
 
-    gcol = [F.col(group).alias("g")] if group else [F.lit(0).alias("g")]
-    parts = []
+    # One row per (row, ordering), built with one explode so ``df`` is read once.
+    entries = []
     for i, o in enumerate(orderings):
         v = F.col(o.value).cast("decimal(38,2)")
-        parts.append(df.select(
-            *gcol, F.lit(i).alias("o"),
+        entries.append(F.struct(
+            F.lit(i).alias("o"),
             F.col(o.value).isNull().cast("int").alias("vflag"),
-            F.coalesce(-v if o.descending else v, F.lit(0).cast("decimal(38,2)")).alias("v"),
-            kflag.alias("kflag"), kid.alias("kid")))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
+            F.coalesce(-v if o.descending else v, F.lit(0).cast("decimal(38,2)")).alias("v")))
+    g = F.col(group) if group else F.lit(0)
+    long = df.select(g.alias("g"), kflag.alias("kflag"), kid.alias("kid"),
+                     F.explode(F.array(*entries)).alias("e")).select(
+        "g", "e.o", "e.vflag", "e.v", "kflag", "kid")
 
     order = ["g", "o", "vflag", "v", "kflag", "kid"]
     numbered = (long.repartitionByRange(num_partitions, *order)

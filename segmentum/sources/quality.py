@@ -127,8 +127,11 @@ def load_retail_tables(customers: DataFrame, purchases: DataFrame, behavior: Dat
     The counts are read back from the written tables, so they describe what was
     stored.
     """
-    checked = validate_tables(customers, purchases, behavior)
     spark = customers.sparkSession
+    # Each validated table feeds two writes (kept rows, quarantine); materialise
+    # it once so the deduplication is not computed twice.
+    checked = {name: df.checkpoint()
+               for name, df in validate_tables(customers, purchases, behavior).items()}
     for name, df in checked.items():
         df.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite") \
           .parquet(f"{out_dir}/{name}")
