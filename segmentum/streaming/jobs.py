@@ -72,14 +72,27 @@ def incremental_rfm_upsert(spark: SparkSession, root: str, batch_days: int = 365
     return rfm_state(_run_batches(spark, root, folder, batch_days, True, False))
 
 
-def _stream_purchases(spark, root, folder, rfm, revenue) -> PurchaseTables:
+def start_purchase_stream(spark: SparkSession, root: str, folder: str, rfm: bool = True,
+                          revenue: bool = True, interval: str | None = "1 minute"):
+    """Start the purchase stream that keeps the RFM state and daily revenue tables current.
+
+    Returns ``(query, tables)``; with ``interval=None`` the query processes what is
+    available now and stops. Progress and state live under ``folder``, so a
+    restarted query resumes where the last one stopped.
+    """
     tables = PurchaseTables(spark, folder)
     stream = _file_stream(spark, root, "purchases", PURCHASES)
-    query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: apply_purchase_batch(
-                 df, tables, f"stream-{batch_id}", rfm=rfm, revenue=revenue))
-             .option("checkpointLocation", f"{folder}/_stream")
-             .trigger(availableNow=True).start())
+    writer = (stream.writeStream
+              .foreachBatch(lambda df, batch_id: apply_purchase_batch(
+                  df, tables, f"stream-{batch_id}", rfm=rfm, revenue=revenue))
+              .option("checkpointLocation", f"{folder}/_stream"))
+    writer = (writer.trigger(processingTime=interval) if interval
+              else writer.trigger(availableNow=True))
+    return writer.start(), tables
+
+
+def _stream_purchases(spark, root, folder, rfm, revenue) -> PurchaseTables:
+    query, tables = start_purchase_stream(spark, root, folder, rfm, revenue, interval=None)
     query.awaitTermination()
     return tables
 
@@ -112,16 +125,24 @@ def engagement_event_ingest(spark: SparkSession, root: str, folder: str | None =
     return spark.read.schema(ENGAGEMENT_EVENTS).parquet(events_dir).select(*ev.CLEAN_COLUMNS)
 
 
+def start_engagement_stream(spark: SparkSession, root: str, folder: str,
+                            interval: str | None = "1 minute"):
+    """Start the stream of daily engagement counts; returns ``(query, table)``."""
+    table = KeyedTable(spark, f"{folder}/daily", ev.DAILY_ENGAGEMENT,
+                       ["customer_id", "event_date"], bucket_by=["customer_id"])
+    counts = ev.daily_counts(_file_stream(spark, root, "engagement_events", ENGAGEMENT_EVENTS))
+    writer = (counts.writeStream.outputMode("update")
+              .foreachBatch(lambda df, batch_id: ev.upsert_daily(df, table))
+              .option("checkpointLocation", f"{folder}/_stream"))
+    writer = (writer.trigger(processingTime=interval) if interval
+              else writer.trigger(availableNow=True))
+    return writer.start(), table
+
+
 def streaming_engagement_daily(spark: SparkSession, root: str,
                                folder: str | None = None) -> DataFrame:
     """Daily event counts per customer from the event stream, redeliveries removed."""
     folder = folder or run_folder(spark, "streaming_engagement_daily")
-    table = KeyedTable(spark, f"{folder}/daily", ev.DAILY_ENGAGEMENT,
-                       ["customer_id", "event_date"], bucket_by=["customer_id"])
-    counts = ev.daily_counts(_file_stream(spark, root, "engagement_events", ENGAGEMENT_EVENTS))
-    query = (counts.writeStream.outputMode("update")
-             .foreachBatch(lambda df, batch_id: ev.upsert_daily(df, table))
-             .option("checkpointLocation", f"{folder}/_stream")
-             .trigger(availableNow=True).start())
+    query, table = start_engagement_stream(spark, root, folder, interval=None)
     query.awaitTermination()
     return table.read()

@@ -50,3 +50,17 @@ def test_streams_resume_from_their_checkpoint(spark, data_dir):
     first = streams.engagement_event_ingest(spark, root, folder=folder).count()
     again = streams.engagement_event_ingest(spark, root, folder=folder).count()
     assert first == again > 0
+
+
+def test_long_running_stream_can_be_started_and_stopped(spark, data_dir):
+    from segmentum.streaming.purchases import rfm_state
+    root = os.path.join(data_dir, "sf0.001")
+    folder = _folder(spark, "running")
+    query, state_tables = streams.start_purchase_stream(spark, root, folder, revenue=False,
+                                                        interval="2 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    once = {tuple(r) for r in streams.streaming_rfm_state(spark, root).collect()}
+    assert {tuple(r) for r in rfm_state(state_tables).collect()} == once
