@@ -21,3 +21,11 @@ def test_scaled_numerator(spark):
     df = spark.createDataFrame([(Decimal("1.01"), 2), (Decimal("-0.05"), 2)], "s decimal(20,2), n long")
     got = [r[0] for r in df.select(round_ratio(F.col("s"), "n", 2, num_scale=2)).collect()]
     assert got == [Decimal("0.51"), Decimal("-0.03")]
+
+
+def test_sums_beyond_64_bits(spark):
+    df = spark.createDataFrame([(Decimal("123456789012345678901.25"), 2)], "s decimal(30,2), n long")
+    got = df.select(round_ratio(F.col("s"), "n", 2, num_scale=2, precision=30),
+                    round_ratio(F.col("s"), "n", 2, num_scale=2, precision=30, half_even=True)).first()
+    assert got[0] == Decimal("61728394506172839450.63")
+    assert got[1] == Decimal("61728394506172839450.62")
