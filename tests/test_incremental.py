@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from segmentum.runtime import checkpoint_root
 from segmentum.sources.schemas import PURCHASES
 from segmentum.streaming import purchases
 from segmentum.streaming.purchases import (PurchaseTables, apply_purchase_batch, daily_revenue,
@@ -60,7 +61,7 @@ def _state(tables):
 
 
 def _folder(spark):
-    return os.path.join(spark.conf.get("spark.checkpoint.dir"), "tests", uuid.uuid4().hex)
+    return os.path.join(checkpoint_root(spark), "tests", uuid.uuid4().hex)
 
 
 def _cut(df, bounds):

@@ -7,6 +7,7 @@ import uuid
 from segmentum.operators import profiles
 from segmentum.plans.jobs import merge_profile_feed
 from segmentum.sources.schemas import CUSTOMERS, CUSTOMER_UPDATES
+from segmentum.runtime import checkpoint_root
 from segmentum.streaming.state import KeyedTable
 
 
@@ -53,7 +54,7 @@ def test_batch_apply(spark):
 
 def test_merges_in_any_order_and_replays(spark):
     customers, updates = _data(spark)
-    path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "tests", uuid.uuid4().hex)
+    path = os.path.join(checkpoint_root(spark), "tests", uuid.uuid4().hex)
     table = KeyedTable(spark, path, profiles.PROFILE_STATE, ["customer_id"], buckets=4)
     base = profiles.base_state(customers)
     table.replace(base.select("customer_id"), base)

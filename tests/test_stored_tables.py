@@ -7,12 +7,13 @@ import uuid
 from pyspark.sql import functions as F
 
 from segmentum.plans import tables
+from segmentum.runtime import checkpoint_root
 from segmentum.sources import snapshots
 from segmentum.streaming import jobs as streams
 
 
 def _folder(spark, name):
-    return os.path.join(spark.conf.get("spark.checkpoint.dir"), "tests", name, uuid.uuid4().hex)
+    return os.path.join(checkpoint_root(spark), "tests", name, uuid.uuid4().hex)
 
 
 def test_rerunning_one_date_replaces_only_its_partition(spark, data_dir):
