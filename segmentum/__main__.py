@@ -1,7 +1,8 @@
 """Run one job from the command line.
 
-    spark-submit -m segmentum JOB ROOT [--out PATH] [--format parquet|csv]
+    python -m segmentum JOB ROOT [--out PATH] [--format parquet|csv]
     python -m segmentum --list
+    spark-submit --py-files segmentum.zip segmentum/__main__.py JOB ROOT [--out PATH]
 
 JOB is a job name (for example ``segment_summary`` or ``streaming_rfm_state``),
 ROOT the folder holding the retail tables. Without ``--out`` the first rows are
