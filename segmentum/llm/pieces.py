@@ -1,0 +1,43 @@
+"""Encoding texts piece by piece, each distinct piece between white space once."""
+
+from __future__ import annotations
+
+import os
+from abc import ABC, abstractmethod
+
+import pyarrow as pa
+
+# Encoded pieces that a worker remembers; beyond that it starts afresh.
+MOST_PIECES = 300_000
+# Texts that are looked up together.
+SLICE = 256
+
+
+class PieceEncoder(ABC):
+    """For tokenizers that drop white space and whose tokens never span it."""
+
+    def __init__(self) -> None:
+        self.known: dict[bytes, bytes] = {}
+
+    @abstractmethod
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of texts without ASCII white space, as little-endian unsigned 32-bit numbers."""
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of every text, in the same form; null counts as empty."""
+        split = [(text or "").encode().split() for text in texts]
+        if len(self.known) > MOST_PIECES:
+            self.known.clear()
+        new = list(set().union(*split) - self.known.keys())
+        self.known.update(zip(new, self.encode_pieces([piece.decode() for piece in new])))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+
+    def encode_column(self, texts: pa.Array) -> list[bytes]:
+        slices = (texts.slice(at, SLICE).to_pylist() for at in range(0, len(texts), SLICE))
+        return [ids for part in slices for ids in self.encode(part)]
+
+
+def tokenizer_definition(path: str | None = None) -> str:
+    """The text of a tokenizer file; by default word_bpe_49k.json in the folder TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentum.llm import fingerprints, mixing, secret_scan, shards, url_filters
+from segmentum.llm import (bpe, fingerprints, language_id, mixing, near_copies, quality_rules, secret_scan,
+                           shards, token_files, url_filters)
+from segmentum.llm.pieces import tokenizer_definition
 from segmentum.llm.tables import read_corpus
 from segmentum.runtime import run_folder
 
@@ -54,3 +56,43 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     placed = shards.assign_shards(read_corpus(spark, root, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles."""
+    found = near_copies.near_copies(read_corpus(spark, root, "documents"), words=3, percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
+    verdict = quality_rules.quality_udf(spark)
+    return (read_corpus(spark, root, "documents").select("doc_id", verdict("text").alias("verdict"))
+            .select("doc_id", "verdict.*"))
+
+
+def document_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all documents and decode them again; returns checksums of ids and texts."""
+    encode, decode = bpe.codec_udfs(spark, tokenizer_definition())
+    encoded = read_corpus(spark, root, "documents").select("doc_id", encode("text").alias("ids"))
+    return (encoded.select("doc_id", "ids", decode("ids").alias("decoded"))
+            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token files and read them back; returns positions and checksums."""
+    files = token_files.write_token_files(read_corpus(spark, root, "documents"), run_folder(spark, "tokens"),
+                                          tokenizer_definition(), end_id=1)
+    return token_files.read_token_files(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from the texts that are not held out."""
+    docs = read_corpus(spark, root, "documents")
+    network = language_id.train_network(language_id.training_sample(docs.where(~language_id.held_out(F.col("doc_id")))))
+    label = language_id.language_udf(docs, network)
+    return (docs.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), label("text").alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
