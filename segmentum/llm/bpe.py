@@ -6,8 +6,7 @@ the two tokens alone: all borders are checked at once in numpy. Only words with
 failing border go through the merges one by one.
 
 The tokenizers library supplies what comes before the merges (special tokens,
-normalising and splitting into words). White space always splits words, so each
-distinct piece between white space is encoded once and then looked up.
+normalising and splitting into words) for all but plain Latin words.
 """
 
 from __future__ import annotations
@@ -15,20 +14,28 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from segmentum.llm.pieces import PieceEncoder
+from segmentum.llm.pieces import SLICE, PieceEncoder
 from segmentum.runtime import ship_package
 
 # Marks the end of a word inside token texts; it cannot occur in them otherwise.
 END = "\n"
 NEVER = 1 << 30
+# Words up to this length are merged side by side in numpy, longer ones singly.
+SHORT = 40
+# How byte-level vocabularies write bytes: visible Latin-1 characters stand for themselves,
+# the others follow from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+PLAIN = re.compile("[a-zß-öø-ÿ]+")
+BYTE_NAMES = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
 
 
 class WordTokens:
@@ -67,7 +74,8 @@ class WordTokens:
             good[token] = fine and good[left] and good[right]
         # Tokens that the merges make of their own text; greedy match proposes only these.
         self.by_text = {text: i for i, text in enumerate(self.text) if text and good[i]}
-        self.longest = max(map(len, self.by_text), default=1)
+        self.beginnings = {text[:i] for text in self.by_text for i in range(1, len(text) + 1)}
+        self.made_by_rank = np.array(list(made), np.int64)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merge of two tokens, NEVER if there is none."""
@@ -98,20 +106,20 @@ class WordTokens:
         """Longest known tokens from left to right."""
         tokens, at, end = [], 0, len(word)
         while at < end:
-            for to in range(min(end, at + self.longest), at, -1):
-                token = self.by_text.get(word[at:to]) if to != end - 1 else None
-                if token is not None:
-                    break
-            else:
+            token, to, after = None, at + 1, at
+            while to <= end and word[at:to] in self.beginnings:
+                if to != end - 1 and (longer := self.by_text.get(word[at:to])) is not None:
+                    token, after = longer, to
+                to += 1
+            if token is None:
                 raise ValueError(f"the vocabulary lacks {word[at]!r}")
             tokens.append(token)
-            at = to
+            at = after
         return tokens
 
     def merged(self, word: str) -> list[int]:
-        """Apply the merges one by one: the lowest rank first, the leftmost of equals."""
-        texts = [*word[:-2], word[-2:]]
-        tokens: list[int | None] = [self.by_text[t] for t in texts]
+        """Apply the merges to one word: the lowest rank first, the leftmost of equals."""
+        tokens: list[int | None] = [self.by_text[t] for t in (*word[:-2], word[-2:])]
         after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
         heap: list = []
 
@@ -136,6 +144,34 @@ class WordTokens:
             offer(i)
         return [token for token in tokens if token is not None]
 
+    def merged_together(self, words: list[str]) -> list[list[int]]:
+        """The same for many short words, one merge of each at a time."""
+        width = max(map(len, words))
+        tokens = np.full((len(words), width), -1)
+        for row, word in zip(tokens, words):
+            row[:len(word) - 1] = [self.by_text[t] for t in (*word[:-2], word[-2:])]
+
+        def ranks_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return np.where((left >= 0) & (right >= 0), self.rank(left, right), NEVER)
+
+        ranks = np.full(tokens.shape, NEVER)
+        ranks[:, :-1] = ranks_of(tokens[:, :-1], tokens[:, 1:])
+        rows, columns = np.flatnonzero(ranks.min(axis=1) < NEVER), np.arange(width)
+        while len(rows):
+            own, rank, every = tokens[rows], ranks[rows], np.arange(len(rows))
+            at = rank.argmin(axis=1)
+            merged = self.made_by_rank[rank[every, at]]
+            for part, empty in ((own, -1), (rank, NEVER)):
+                part[:, :-1] = np.where(columns[:-1] > at[:, None], part[:, 1:], part[:, :-1])
+                part[:, -1] = empty
+            own[every, at] = merged
+            rank[every, at] = ranks_of(merged, own[every, np.minimum(at + 1, width - 1)])
+            inner = np.flatnonzero(at > 0)
+            rank[inner, at[inner] - 1] = ranks_of(own[inner, at[inner] - 1], merged[inner])
+            tokens[rows], ranks[rows] = own, rank
+            rows = rows[rank.min(axis=1) < NEVER]
+        return [row[row >= 0].tolist() for row in tokens]
+
     def encode(self, words: list[str]) -> list[list[int]]:
         """Token ids of every word (its end marked by END)."""
         found = [self.proposed(word) for word in words]
@@ -144,13 +180,16 @@ class WordTokens:
         borders = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, which = np.unique(flat[borders] * self.size + flat[borders + 1], return_inverse=True)
         wrong = self.crossed(pairs // self.size, pairs % self.size)[which]
-        for word in np.unique(owner[borders[wrong]]):
-            found[word] = self.merged(words[word])
+        failing = np.unique(owner[borders[wrong]]).tolist()
+        short = [i for i in failing if len(words[i]) <= SHORT]
+        found_again = zip(short, self.merged_together([words[i] for i in short])) if short else ()
+        for i, tokens in (*found_again, *((i, self.merged(words[i])) for i in failing if len(words[i]) > SHORT)):
+            found[i] = tokens
         return found
 
 
-class Codec(PieceEncoder):
-    """Encodes texts to ids and decodes ids as the tokenizers library does with one of its files.
+class Encoder(PieceEncoder):
+    """Encodes texts as the tokenizers library does with one of its files.
 
     For BPE vocabularies with an end-of-word mark whose words never span white space.
     """
@@ -166,53 +205,81 @@ class Codec(PieceEncoder):
         self.tokens = WordTokens(spec["model"])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.borders = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        names = {**spec["model"]["vocab"], **self.special}
-        self.names = {i: name.encode() for name, i in names.items()}
 
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        words, plans = {}, []
-        for text in pieces:
-            plan = []
-            for part in self.borders.split(text) if self.borders else [text]:
-                if part in self.special:
-                    plan.append(self.special[part])
-                elif part.isascii() and part.isalpha():
-                    plan.append(part.lower() + END)
-                elif part:
-                    plan += [word + END for word, _ in self.split(self.normalize(part))]
-            words.update(dict.fromkeys(w for w in plan if isinstance(w, str)))
-            plans.append(plan)
-        ids = dict(zip(words, self.tokens.encode(list(words))))
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        plans = [self.planned(word) for word in words]
+        distinct = list(dict.fromkeys(w for plan in plans for w in plan if isinstance(w, str)))
+        ids = dict(zip(distinct, self.tokens.encode(distinct)))
         return [np.array([i for w in plan for i in (ids[w] if isinstance(w, str) else [w])], "<u4").tobytes()
                 for plan in plans]
 
+    def planned(self, text: str) -> list[str | int]:
+        """Words in the vocabulary's alphabet, and ids of special tokens, for a text without white space."""
+        if PLAIN.fullmatch(text):
+            return [text.encode().decode("latin-1").translate(BYTE_NAMES) + END]
+        plan: list[str | int] = []
+        for part in self.borders.split(text) if self.borders else [text]:
+            if part in self.special:
+                plan.append(self.special[part])
+            elif part:
+                plan += [word + END for word, _ in self.split(self.normalize(part))]
+        return plan
+
+
+class Decoder:
+    """Ids back to text: token names with a space between, special tokens included."""
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        names = {**spec["model"]["vocab"], **{t["content"]: t["id"] for t in spec["added_tokens"]}}
+        self.names = {i: name.encode() for name, i in names.items()}
+
     def decode(self, ids: bytes) -> str:
-        """Token names with a space between, special tokens included."""
         return b" ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode()
 
 
 @lru_cache(maxsize=2)
-def codec(definition: str) -> Codec:
-    return Codec(definition)
+def encoder(definition: str) -> Encoder:
+    return Encoder(definition)
+
+
+@lru_cache(maxsize=2)
+def decoder(definition: str) -> Decoder:
+    return Decoder(definition)
 
 
-def codec_udfs(spark: SparkSession, definition: str):
-    """Functions ``encode`` (text to ids, as bytes) and ``decode`` (the reverse) for columns.
+def encode_udf(spark: SparkSession, definition: str):
+    """A function from texts to ids, as little-endian unsigned 32-bit numbers; null counts as empty.
 
-    The vocabulary travels with them, so executors need no tokenizer file.
+    The vocabulary travels with it, so executors need no tokenizer file.
     """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(definition)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(codec(shared.value).encode_column(texts), pa.binary())
+        return pa.array(encoder(shared.value).encode_column(texts), pa.binary())
 
-    def decode(ids: pa.Array) -> pa.Array:
-        return pa.array((codec(shared.value).decode(one.as_py() or b"") for one in ids), pa.string())
+    encode.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    # Not deterministic for Spark only, so that it runs once and not per use of the result.
+    return F.arrow_udf(encode, "binary").asNondeterministic()
 
-    for function in (encode, decode):
-        name = next(iter(function.__code__.co_varnames))
-        function.__annotations__ = {name: pa.Array, "return": pa.Array}
-    # Not deterministic for Spark only, so that it runs each once and not per use of the result.
-    return (F.arrow_udf(encode, "binary").asNondeterministic(),
-            F.arrow_udf(decode, "string").asNondeterministic())
+
+def round_trip(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key``, ``ids`` and ``decoded`` (the text made from the ids again) of every document.
+
+    Documents go through in small slices, since decoded texts are longer than their originals.
+    """
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                keys, texts = batch.slice(at, SLICE).columns
+                ids = encoder(shared.value).encode(texts.to_pylist())
+                decoded = map(decoder(shared.value).decode, ids)
+                yield pa.RecordBatch.from_arrays([keys, pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
+                                                 [key, "ids", "decoded"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(key, text).mapInArrow(convert, f"`{key}` {kind}, ids binary, decoded string")

@@ -1,36 +1,55 @@
-"""Encoding texts piece by piece, each distinct piece between white space once."""
+"""Encoding texts word by word, each distinct word once."""
 
 from __future__ import annotations
 
 import os
+import re
 from abc import ABC, abstractmethod
 
 import pyarrow as pa
 
-# Encoded pieces that a worker remembers; beyond that it starts afresh.
-MOST_PIECES = 300_000
+# Encoded pieces and words that a worker remembers; beyond that it starts afresh.
+MOST_KNOWN = 200_000
 # Texts that are looked up together.
 SLICE = 256
 
+# Pieces of Latin letters, digits and ASCII marks split into words by this rule alone. An
+# apostrophe can begin a contraction and <| a special token; such pieces stay whole.
+SIMPLE = re.compile(r"[0-9A-Za-zÀ-ÖØ-öø-ÿ!-&(-/:-@\[-`{-~]+")
+WORD = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^0-9a-zß-öø-ÿ]+")
+
 
 class PieceEncoder(ABC):
-    """For tokenizers that drop white space and whose tokens never span it."""
+    """For tokenizers that drop white space and case and split words as WORD does.
+
+    Texts fall into pieces between white space, and pieces into words. Both are encoded
+    when they first occur and looked up from then on.
+    """
 
     def __init__(self) -> None:
-        self.known: dict[bytes, bytes] = {}
+        self.pieces: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     @abstractmethod
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of texts without ASCII white space, as little-endian unsigned 32-bit numbers."""
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text, in the same form; null counts as empty."""
         split = [(text or "").encode().split() for text in texts]
-        if len(self.known) > MOST_PIECES:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        self.known.update(zip(new, self.encode_pieces([piece.decode() for piece in new])))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        for known in (self.pieces, self.words):
+            if len(known) > MOST_KNOWN:
+                known.clear()
+        parts = {}
+        for piece in set().union(*split) - self.pieces.keys():
+            text = piece.decode()
+            simple = SIMPLE.fullmatch(text) and "<|" not in text
+            parts[piece] = WORD.findall(text.lower()) if simple else [text]
+        new = list(set().union(*parts.values()) - self.words.keys())
+        self.words.update(zip(new, self.encode_words(new)))
+        for piece, words in parts.items():
+            self.pieces[piece] = b"".join(map(self.words.__getitem__, words))
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
 
     def encode_column(self, texts: pa.Array) -> list[bytes]:
         slices = (texts.slice(at, SLICE).to_pylist() for at in range(0, len(texts), SLICE))

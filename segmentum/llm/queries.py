@@ -73,11 +73,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def document_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode all documents and decode them again; returns checksums of ids and texts."""
-    encode, decode = bpe.codec_udfs(spark, tokenizer_definition())
-    encoded = read_corpus(spark, root, "documents").select("doc_id", encode("text").alias("ids"))
-    return (encoded.select("doc_id", "ids", decode("ids").alias("decoded"))
-            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+    coded = bpe.round_trip(read_corpus(spark, root, "documents"), tokenizer_definition())
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_token_files(spark: SparkSession, root: str) -> DataFrame:

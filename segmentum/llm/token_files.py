@@ -45,9 +45,9 @@ class LibraryEncoder(PieceEncoder):
         self.library.no_truncation()
         self.library.no_padding()
 
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(self.library.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-                for piece in pieces]
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        return [np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+                for word in words]
 
 
 @lru_cache(maxsize=2)

@@ -22,18 +22,18 @@ def odd_texts():
 
 
 def test_ids_and_decoded_text_equal_the_library(definition):
-    library, codec = Tokenizer.from_str(definition), bpe.Codec(definition)
+    library, codec, back = Tokenizer.from_str(definition), bpe.Encoder(definition), bpe.Decoder(definition)
     names = sorted(library.get_vocab())
     rng = random.Random(8)
     texts = odd_texts() + ["".join(rng.choices(names, k=3)).replace("</w>", "") for _ in range(3000)]
     got = codec.encode(texts)
     for text, ids, want in zip(texts, got, library.encode_batch(texts, add_special_tokens=False)):
         assert np.frombuffer(ids, "<u4").tolist() == want.ids, text
-        assert codec.decode(ids) == library.decode(want.ids, skip_special_tokens=False)
+        assert back.decode(ids) == library.decode(want.ids, skip_special_tokens=False)
 
 
 def test_some_proposals_fail_and_every_failure_is_noticed(definition):
-    tokens = bpe.Codec(definition).tokens
+    tokens = bpe.Encoder(definition).tokens
     rng = random.Random(9)
     words = ["".join(rng.choices("aeinorsth", k=rng.randint(2, 12))) + bpe.END for _ in range(4000)]
     proposed, exact = [tokens.proposed(w) for w in words], [tokens.merged(w) for w in words]
@@ -44,9 +44,9 @@ def test_some_proposals_fail_and_every_failure_is_noticed(definition):
 def test_columns(spark, definition):
     rows = [(1, None, 5), (2, "", 5), (2, "Hello, World", 5), (2, "Hello, World", 5), (3, "one two " * 30000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int")
-    encode, decode = bpe.codec_udfs(spark, definition)
-    coded = docs.select("doc_id", encode("text").alias("code"))
-    got = sorted(coded.select("doc_id", "code", decode("code").alias("back")).collect())
-    assert [len(r.code) // 4 for r in got] == [0, 0, 3, 3, 60000]
-    assert got[2].back == "hello</w> ,</w> world</w>" and got[0].back == ""
+    got = sorted(bpe.round_trip(docs, definition).collect())
+    assert [len(r.ids) // 4 for r in got] == [0, 0, 3, 3, 60000]
+    assert got[2].decoded == "hello</w> ,</w> world</w>" and got[0].decoded == ""
+    encode = bpe.encode_udf(spark, definition)
+    assert sorted(bytes(r[0]) for r in docs.select(encode("text")).collect()) == sorted(bytes(r.ids) for r in got)
     assert docs.limit(0).select(encode("text")).count() == 0
