@@ -40,7 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, as little-endian unsigned 32-bit numbers."""
-    ids, _ = bpe.codec_udfs(spark, tokenizer_definition())
+    ids = bpe.encode_udf(spark, tokenizer_definition())
     return (docs.select("doc_id", "source", ids("text").alias("ids"))
             .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long")))
 
