@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the smaller ones, until all components are stars. The number of passes grows with the
     logarithm of the longest path; no component has to fit one task.
     """
-    stars = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    larger, smaller = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    stars = stored(edges.where("a <> b").select(larger, smaller).distinct(), "component_edges")
     before = None
     while True:
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
