@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from segmentum.llm.pieces import SLICE, PieceEncoder
+from segmentum.llm.words import PLAIN, SLICE, WordEncoder, byte_names
 from segmentum.runtime import ship_package
 
 # Marks the end of a word inside token texts; it cannot occur in them otherwise.
@@ -31,11 +31,6 @@ END = "\n"
 NEVER = 1 << 30
 # Words up to this length are merged side by side in numpy, longer ones singly.
 SHORT = 40
-# How byte-level vocabularies write bytes: visible Latin-1 characters stand for themselves,
-# the others follow from 256 on.
-_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-PLAIN = re.compile("[a-zß-öø-ÿ]+")
-BYTE_NAMES = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
 
 
 class WordTokens:
@@ -188,7 +183,7 @@ class WordTokens:
         return found
 
 
-class Encoder(PieceEncoder):
+class Encoder(WordEncoder):
     """Encodes texts as the tokenizers library does with one of its files.
 
     For BPE vocabularies with an end-of-word mark whose words never span white space.
@@ -216,7 +211,7 @@ class Encoder(PieceEncoder):
     def planned(self, text: str) -> list[str | int]:
         """Words in the vocabulary's alphabet, and ids of special tokens, for a text without white space."""
         if PLAIN.fullmatch(text):
-            return [text.encode().decode("latin-1").translate(BYTE_NAMES) + END]
+            return [byte_names(text) + END]
         plan: list[str | int] = []
         for part in self.borders.split(text) if self.borders else [text]:
             if part in self.special:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from segmentum.llm import (bpe, fingerprints, language_id, mixing, near_copies, quality_rules, secret_scan,
                            shards, token_files, url_filters)
-from segmentum.llm.pieces import tokenizer_definition
+from segmentum.llm.words import tokenizer_definition
 from segmentum.llm.tables import read_corpus
 from segmentum.runtime import run_folder
 

@@ -25,9 +25,9 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from segmentum.llm.pieces import PieceEncoder
+from segmentum.llm.words import PLAIN, WordEncoder, byte_names
 from segmentum.llm.tables import stored
 from segmentum.runtime import ship_package
 
@@ -36,18 +36,41 @@ HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
 
-class LibraryEncoder(PieceEncoder):
-    """The tokenizers library with one of its files, special tokens in texts included."""
+class LibraryEncoder(WordEncoder):
+    """The tokenizers library with one of its files, special tokens in texts included.
+
+    Plain words go in by the thousand, with a tokenizer that only splits at spaces: nothing
+    else in the file's preparation of texts would change them. Their ids part after the
+    tokens that end a word.
+    """
 
     def __init__(self, definition: str):
         super().__init__()
-        self.library = Tokenizer.from_str(definition)
-        self.library.no_truncation()
-        self.library.no_padding()
+        self.library, self.spaced = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        for tokenizer in (self.library, self.spaced):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        self.spaced.normalizer = normalizers.Sequence([])
+        self.spaced.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        suffix = self.library.model.end_of_word_suffix
+        vocabulary = self.library.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for name, i in vocabulary.items() if name.endswith(suffix)]] = True
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        return [np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-                for word in words]
+        plain = [i for i, word in enumerate(words) if PLAIN.fullmatch(word)]
+        found: dict[int, bytes] = {}
+        for at in range(0, len(plain), 1000):
+            some = plain[at:at + 1000]
+            text = byte_names(" ".join([words[i] for i in some]))
+            ids = np.array(self.spaced.encode(text, add_special_tokens=False).ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            data = ids.tobytes()
+            found.update(zip(some, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+        for i, word in enumerate(words):
+            if i not in found:
+                found[i] = np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return [found[i] for i in range(len(words))]
 
 
 @lru_cache(maxsize=2)

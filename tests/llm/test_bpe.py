@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from segmentum.llm import bpe
-from segmentum.llm.pieces import tokenizer_definition
+from segmentum.llm.words import tokenizer_definition
 
 
 @pytest.fixture(scope="module")

@@ -7,7 +7,7 @@ import zstandard
 from tokenizers import Tokenizer
 
 from segmentum.llm import token_files
-from segmentum.llm.pieces import tokenizer_definition
+from segmentum.llm.words import tokenizer_definition
 
 
 def packed(documents):
