@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentum.functions.time import zoneless
 from segmentum.operators.dedup import EVENT_TYPES, distinct_events
 from segmentum.sources.schemas import BEHAVIOR_COUNTS
 
@@ -41,21 +42,14 @@ def behavior_rollup(events: DataFrame, as_of=dt.date(2025, 1, 1), days: int = 30
     """
     end = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
     start = end - dt.timedelta(days=days)
-    window = events.where((F.col("event_ts") >= F.lit(dt.datetime.combine(start, dt.time())))
-                          & (F.col("event_ts") < F.lit(dt.datetime.combine(end, dt.time()))))
+    window = events.where((F.col("event_ts") >= zoneless(dt.datetime.combine(start, dt.time())))
+                          & (F.col("event_ts") < zoneless(dt.datetime.combine(end, dt.time()))))
     window = window.withColumn("event_ts", F.col("event_ts").cast("timestamp_ntz"))
     return (counted_events(window).groupBy("customer_id")
             .agg(*[F.count_if(F.col("event_type") == t).cast("int").alias(c)
                    for c, t in SNAPSHOT_COLUMNS.items()]))
 
 
-def daily_engagement(events: DataFrame) -> DataFrame:
-    """Counts of each event type per customer and event day."""
-    return (counted_events(events)
-            .groupBy("customer_id", F.to_date("event_ts").alias("event_date"))
-            .agg(*[F.count_if(F.col("event_type") == t).alias(c) for c, t in DAILY_COLUMNS.items()]))
-
-
 def reconcile_snapshot(delivered: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Column-by-column agreement of the delivered and rebuilt behaviour snapshots."""
     d = delivered.select("customer_id", F.lit(True).alias("_d"),

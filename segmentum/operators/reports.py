@@ -36,10 +36,6 @@ def per_customer_dim(latest: DataFrame, dim: str) -> DataFrame:
                  F.count("amount").alias("na"), F.max("txn_date").alias("last")))
 
 
-def _per_customer_dim(latest: DataFrame, dim: str) -> DataFrame:
-    return per_customer_dim(latest, dim)
-
-
 def segment_summary(segments: DataFrame) -> DataFrame:
     """Size, share, spend, orders and recency of each SQL-profile segment."""
     g = segments.groupBy("rfm_segment").agg(
@@ -60,7 +56,7 @@ def segment_summary(segments: DataFrame) -> DataFrame:
 
 def category_by_segment(latest: DataFrame, segments: DataFrame, per: DataFrame | None = None) -> DataFrame:
     """Purchases, spend and average order value per segment and normalised category."""
-    per = per if per is not None else _per_customer_dim(latest, "category")
+    per = per if per is not None else per_customer_dim(latest, "category")
     g = (per.join(segments.select("customer_id", "rfm_segment"), "customer_id")
          .groupBy("rfm_segment", "category")
          .agg(F.sum("n").alias("transactions"), F.sum("s").alias("s"), F.sum("na").alias("na")))
@@ -73,7 +69,7 @@ def category_by_segment(latest: DataFrame, segments: DataFrame, per: DataFrame |
 
 def payment_by_segment(latest: DataFrame, segments: DataFrame, per: DataFrame | None = None) -> DataFrame:
     """Payment method mix within each segment."""
-    per = per if per is not None else _per_customer_dim(latest, "payment")
+    per = per if per is not None else per_customer_dim(latest, "payment")
     g = (per.join(segments.select("customer_id", "rfm_segment"), "customer_id")
          .groupBy("rfm_segment", "payment")
          .agg(F.sum("n").alias("txn_count"), F.sum("s").alias("s"), F.sum("na").alias("na")))
@@ -207,7 +203,7 @@ def high_value_profile(high_value: DataFrame, customers: DataFrame, limit: int =
 
 
 def _segment_category_spend(latest: DataFrame, segments: DataFrame, per=None) -> DataFrame:
-    per = per if per is not None else _per_customer_dim(latest, "category")
+    per = per if per is not None else per_customer_dim(latest, "category")
     per = per.where(F.col("category").isNotNull())
     return (per.join(segments.select("customer_id", "rfm_segment"), "customer_id")
             .groupBy("rfm_segment", "category")
@@ -265,7 +261,8 @@ def segment_distribution(segments: DataFrame) -> DataFrame:
     g = segments.groupBy("rfm_segment").agg(F.count(F.lit(1)).alias("customers"))
     full = (_segment_frame(segments).join(g, "rfm_segment", "left")
             .select("rfm_segment", F.coalesce("customers", F.lit(0)).alias("customers")))
-    return (full.withColumn("pct", F.col("customers") * 100.0 / F.sum("customers").over(_whole()))
+    return (full.withColumn("pct", F.coalesce(
+        F.try_divide(F.col("customers") * 100.0, F.sum("customers").over(_whole())), F.lit(0.0)))
             .orderBy(_segment_order("rfm_segment")))
 
 

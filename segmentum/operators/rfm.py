@@ -197,8 +197,9 @@ def approx_scores_qcut(features: DataFrame, eps: float = 0.01, q: int = 5,
         if n > 1:
             r = max(1, math.ceil((j * (n - 1) - n + 2) / q) + 1)
         firsts.append(r)
-    wanted = {m: sorted({min(size[m] - 1, max(0, round((r - 1) * size[m] / n))) for r in firsts
-                         if r <= n}) for m in metrics}
+    # One boundary per bucket: with few buyers several buckets begin at the same one.
+    wanted = {m: [min(size[m] - 1, max(0, round((r - 1) * size[m] / n))) for r in firsts
+                  if r <= n] for m in metrics}
     w = Window.partitionBy("metric").orderBy("v", "customer_id")
     picked = (long.withColumn("pos", F.row_number().over(w) - 1)
               .where(F.col("pos").isin(sorted({p for v in wanted.values() for p in v})))
@@ -206,7 +207,7 @@ def approx_scores_qcut(features: DataFrame, eps: float = 0.01, q: int = 5,
     bounds = {m: [] for m in metrics}
     for row in picked:
         if row.pos in wanted[row.metric]:
-            bounds[row.metric].append((row.v, row.customer_id))
+            bounds[row.metric] += [(row.v, row.customer_id)] * wanted[row.metric].count(row.pos)
     cols = []
     for m, name in zip(metrics, ("r_score", "f_score", "m_score")):
         b = F.lit(1)

@@ -20,7 +20,7 @@ from segmentum.operators.ranking import Ordering, exact_ranks
 from segmentum.runtime import run_folder
 from segmentum.sources import quality
 from segmentum.sources.tables import read_table
-from segmentum.streaming.state import KeyedTable, exists
+from segmentum.streaming.state import KeyedTable
 
 AS_OF = rfm.DEFAULT_AS_OF
 
@@ -244,15 +244,15 @@ def customer_profile_state(spark: SparkSession, root: str) -> DataFrame:
 def customer_profile_upsert(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
     """Merge the change feed into a customers table keyed by customer_id; return live rows.
 
-    The table is loaded from the register once, then every feed merge touches
-    only the customers it changes. Changes apply by (changed_at, update_id), so
+    Customers of the register that the table lacks are added first, so a load that broke
+    off is completed; then every feed merge touches only the customers it changes. Changes apply by (changed_at, update_id), so
     arrival order does not matter and replaying a feed leaves the table as it is.
     """
     table = KeyedTable(spark, table_dir or run_folder(spark, "customer_profile_upsert"),
                        profiles.PROFILE_STATE, ["customer_id"])
-    if not exists(spark, table.path):
-        base = profiles.base_state(read_table(spark, root, "customers"))
-        table.replace(base.select("customer_id"), base)
+    base = profiles.base_state(read_table(spark, root, "customers"))
+    new = base.join(table.read().select("customer_id"), "customer_id", "left_anti").select(*base.columns)
+    table.replace(new.select("customer_id"), new)
     merge_profile_feed(table, read_table(spark, root, "customer_updates"))
     return profiles.current_profiles(table.read())
 

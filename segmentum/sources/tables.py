@@ -23,9 +23,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load a headed CSV into a declared table; a row that does not fit fails the job."""
+    """Load a headed CSV into a declared table; a header or row that does not fit fails the job."""
     return (spark.read.schema(schema)
             .option("header", True)
+            .option("enforceSchema", False)
             .option("mode", "FAILFAST")
             .option("dateFormat", "yyyy-MM-dd")
             .csv(path))

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentum.functions.time import zoneless
 from segmentum.runtime import run_folder
 from segmentum.sources.schemas import ENGAGEMENT_EVENTS, PURCHASES
 from segmentum.sources.tables import read_table, table_path
@@ -34,28 +35,36 @@ def _file_stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def load_ranges(purchases: DataFrame, batch_days: int) -> list[tuple[dt.datetime, dt.datetime]]:
-    """Consecutive [start, end) ranges of loaded_at covering the whole feed."""
-    lo, hi = purchases.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if lo is None:
-        return []
-    start = dt.datetime.combine(lo.date(), dt.time())
-    out = []
-    while start <= hi:
-        end = start + dt.timedelta(days=batch_days)
-        out.append((start, end))
-        start = end
-    return out
-
-
 def _run_batches(spark, root, folder, batch_days, rfm, revenue) -> PurchaseTables:
+    """Merge all that the feed has from the last merged ``loaded_at`` on, in ranges of ``batch_days``.
+
+    Each batch records its range before it starts, so a run that broke off is finished with
+    the same rows. Ranges hold both their ends: rows that share the last merged moment but
+    came later are merged too, and merging a row again changes nothing.
+    """
     tables = PurchaseTables(spark, folder)
     feed = read_table(spark, root, "purchases")
-    for start, end in load_ranges(feed, batch_days):
-        batch = feed.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
-        apply_purchase_batch(batch, tables, f"loaded-{start:%Y%m%d}-{end:%Y%m%d}",
-                             rfm=rfm, revenue=revenue)
-    return tables
+    mark, newest = feed.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if newest is None:
+        return tables
+
+    def merged_range(number: int, start: dt.datetime):
+        end = min(start + dt.timedelta(days=batch_days), newest)
+        return tables.log.stage(f"feed-{number}", "range", lambda: spark.createDataFrame(
+            [(start, end)], "start timestamp_ntz, end timestamp_ntz")).first()
+
+    number = 0
+    while tables.log.done(f"feed-{number}"):
+        number += 1
+    if number:
+        mark = merged_range(number - 1, mark).end
+    while True:
+        start, end = merged_range(number, mark)
+        batch = feed.where(F.col("loaded_at").between(zoneless(start), zoneless(end)))
+        apply_purchase_batch(batch, tables, f"feed-{number}", rfm=rfm, revenue=revenue)
+        mark, number = end, number + 1
+        if mark >= newest:
+            return tables
 
 
 def purchase_feed_upsert(spark: SparkSession, root: str, batch_days: int = 365,
