@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from segmentum.llm.tables import stored
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node ``a`` has one edge, to a node ``b`` that has none of its own."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return (ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+            .where("up + down > 1").isEmpty())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for all nodes of the edges ``a``, ``b``.
 
@@ -17,8 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     larger, smaller = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     stars = stored(edges.where("a <> b").select(larger, smaller).distinct(), "component_edges")
-    before = None
-    while True:
+    while not _are_stars(stars):
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -27,9 +34,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"),
             F.col("low").alias("b")).distinct()
         stars = stored(small, "component_stars")
-        state = tuple(stars.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).head())
-        if state == before:
-            break
-        before = state
     own = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(own)
