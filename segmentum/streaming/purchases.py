@@ -3,7 +3,8 @@
 Each batch of purchase rows goes through :func:`apply_purchase_batch`, which
 keeps these tables under one folder:
 
-* ``purchases``: one row per txn_id, its latest delivery (bucketed by txn_id);
+* ``purchases``: one row per txn_id, its latest delivery (in ranges of txn_id, which
+  rises with time, so that a batch rewrites recent ranges only);
 * ``daily``: per buyer and purchase date, purchase count, priced count and spend
   (bucketed by buyer), so a correction that moves or changes a purchase is a
   subtraction and an addition, never a rescan;
@@ -43,10 +44,11 @@ REVENUE = T.StructType([T.StructField("txn_date", T.DateType()),
 
 
 class PurchaseTables:
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16,
+                 ids_per_bucket: int = 20_000_000):
         folder = folder.rstrip("/")
         self.purchases = KeyedTable(spark, f"{folder}/purchases", PURCHASES, ["txn_id"],
-                                    buckets=buckets)
+                                    ids_per_bucket=ids_per_bucket)
         self.daily = KeyedTable(spark, f"{folder}/daily", DAILY, ["customer_id", "txn_date"],
                                 bucket_by=["customer_id"], buckets=buckets)
         self.rfm = KeyedTable(spark, f"{folder}/rfm", RFM_STATE, ["customer_id"], buckets=buckets)

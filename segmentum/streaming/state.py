@@ -1,11 +1,10 @@
 """Keyed Parquet tables and batch bookkeeping for incremental jobs.
 
-A :class:`KeyedTable` is a folder partitioned by ``bucket`` = hash of its bucket
-columns. Replacing a set of keys rewrites only the buckets those keys hash to
-(dynamic partition overwrite). That mode writes new files to a staging folder
-and swaps whole bucket folders only when the job commits, so the job can read
-the buckets it replaces. Each rewritten bucket keeps one placeholder row, so a
-bucket whose last key goes away is still overwritten.
+A :class:`KeyedTable` is divided into buckets by its bucket columns. Replacing a set of
+keys writes the buckets those keys fall into anew, beside the old ones, and then one small
+file that lists the current folder of every bucket. Readers follow the newest list, so a
+merge takes effect in one step: one that breaks off leaves the table as it was. Replaced
+folders and old lists stay, as readers may still use them.
 
 A batch is applied in three idempotent steps: (1) stage everything derived from
 the state before the batch under ``stage/<id>``, once; (2) replace keys from the
@@ -15,6 +14,8 @@ no batch is skipped or applied twice.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,26 +40,60 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 class KeyedTable:
-    """A Parquet table with one row per key, rewritten bucket by bucket."""
+    """A Parquet table with one row per key, rewritten bucket by bucket. One job writes at a time.
+
+    Rows are spread over ``buckets`` by a hash of ``bucket_by`` (by default the key). With
+    ``ids_per_bucket`` a bucket holds a range of the first of these columns instead: for
+    numbers that rise with time, a recent batch then leaves older ranges alone.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: list[str],
-                 bucket_by: list[str] | None = None, buckets: int = 64):
+                 bucket_by: list[str] | None = None, buckets: int = 64,
+                 ids_per_bucket: int | None = None):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self.key, self.bucket_by, self.buckets = key, bucket_by or key, buckets
+        self.ids_per_bucket = ids_per_bucket
 
     def bucket_of(self, df: DataFrame) -> F.Column:
+        if self.ids_per_bucket:
+            return F.coalesce(F.floor(df[self.bucket_by[0]] / self.ids_per_bucket), F.lit(0)).cast("int")
         return F.pmod(F.xxhash64(*[df[c] for c in self.bucket_by]), F.lit(self.buckets)).cast("int")
 
-    def _raw(self) -> DataFrame:
-        full = T.StructType(self.schema.fields + [T.StructField("_live", T.BooleanType()),
-                                                  T.StructField("bucket", T.IntegerType())])
-        if not exists(self.spark, self.path):
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(self.path)
+    def _newest_list(self) -> tuple[int, dict[int, str]]:
+        """Number and content of the newest list: the folder that holds each bucket."""
+        fs, folder = _fs(self.spark, f"{self.path}/lists")
+        if not fs.exists(folder):
+            return 0, {}
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        newest = max((int(name) for name in names if name.isdigit()), default=0)
+        if not newest:
+            return 0, {}
+        stream = fs.open(_fs(self.spark, f"{self.path}/lists/{newest}")[1])
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return newest, {int(bucket): write for bucket, write in json.loads(text).items()}
+
+    def _switch(self, number: int, folders: dict[int, str]) -> None:
+        """Make ``folders`` the current ones, by renaming a finished list into place."""
+        fs, draft = _fs(self.spark, f"{self.path}/lists/draft-{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        out.write(bytearray(json.dumps(folders).encode()))
+        out.close()
+        target = _fs(self.spark, f"{self.path}/lists/{number}")[1]
+        if fs.exists(target) or not fs.rename(draft, target):
+            raise RuntimeError(f"another job changed {self.path} during this merge")
+
+    def _rows(self, folders: dict[int, str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.path}/data/write={write}/bucket={bucket}" for bucket, write in folders.items()]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self) -> DataFrame:
-        """Live rows of the table."""
-        return self._raw().where(F.col("_live")).select(*self.schema.fieldNames())
+        """All rows of the table."""
+        return self._rows(self._newest_list()[1])
 
     def _match(self, left: DataFrame, right: DataFrame, cols=None):
         cond = None
@@ -67,18 +102,18 @@ class KeyedTable:
             cond = e if cond is None else cond & e
         return cond
 
-    def _touched(self, keys: DataFrame) -> list[int]:
-        """Buckets the keys hash to; at most ``buckets`` numbers reach the driver."""
-        return [r[0] for r in keys.select(self.bucket_of(keys)).distinct().collect()]
+    def _touched(self, keys: DataFrame) -> set[int]:
+        """Buckets the keys fall into; only their numbers reach the driver."""
+        return {r[0] for r in keys.select(self.bucket_of(keys)).distinct().collect()}
 
     def rows_for(self, keys: DataFrame, cols: list[str] | None = None) -> DataFrame:
-        """Live rows matching ``keys`` on ``cols`` (the key, or columns that include
-        the bucket columns); only the buckets the keys hash to are read."""
+        """Rows matching ``keys`` on ``cols`` (the key, or columns that include
+        the bucket columns); only the buckets the keys fall into are read."""
         cols = cols or self.key
         keys = keys.select(*cols).distinct()
-        raw = self._raw().where(F.col("bucket").isin(self._touched(keys)) & F.col("_live"))
-        return (raw.join(keys, self._match(raw, keys, cols), "left_semi")
-                .select(*self.schema.fieldNames()))
+        touched = self._touched(keys)
+        rows = self._rows({b: write for b, write in self._newest_list()[1].items() if b in touched})
+        return rows.join(keys, self._match(rows, keys, cols), "left_semi")
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete every row whose key is in ``keys`` and insert ``rows`` (keys among ``keys``)."""
@@ -86,17 +121,20 @@ class KeyedTable:
         touched = self._touched(keys)
         if not touched:
             return
-        raw = self._raw().where(F.col("bucket").isin(touched) & F.col("_live"))
-        kept = raw.join(keys, self._match(raw, keys), "left_anti").select(*self.schema.fieldNames())
+        number, folders = self._newest_list()
+        old = self._rows({b: write for b, write in folders.items() if b in touched})
+        kept = old.join(keys, self._match(old, keys), "left_anti")
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
         new = typed.unionByName(kept)
-        new = new.select("*", F.lit(True).alias("_live"), self.bucket_of(new).alias("bucket"))
-        holders = self.spark.createDataFrame([(b,) for b in touched], "bucket int").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
-            F.lit(False).alias("_live"), "bucket")
-        out = new.unionByName(holders)
-        (out.repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
+        write = uuid.uuid4().hex
+        target = f"{self.path}/data/write={write}"
+        # Adaptive execution splits large buckets over several tasks and joins small ones.
+        (new.withColumn("bucket", self.bucket_of(new)).hint("rebalance", "bucket")
+         .write.partitionBy("bucket").parquet(target))
+        fs, folder = _fs(self.spark, target)
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        written = {int(name.removeprefix("bucket=")): write for name in names if name.startswith("bucket=")}
+        self._switch(number + 1, {b: w for b, w in folders.items() if b not in touched} | written)
 
 
 class BatchLog:
