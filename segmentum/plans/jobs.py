@@ -167,6 +167,11 @@ def segment_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reports.segment_revenue(qcut_segments(spark, root))
 
 
+def segment_revenue_ntile(spark: SparkSession, root: str) -> DataFrame:
+    """Spend per segment of the five equal score groups, beside ``segment_revenue``'s quantile cuts."""
+    return reports.segment_revenue(ntile_segments(spark, root))
+
+
 def segment_concentration(spark: SparkSession, root: str, segment: str = "Champion") -> DataFrame:
     return reports.segment_concentration(qcut_segments(spark, root), segment)
 

@@ -271,6 +271,11 @@ SELECT s.rfm_segment, CAST(coalesce(sum(q.monetary), 0) AS DECIMAL(20,2)) AS rev
        CAST(coalesce(sum(q.monetary), 0) AS DOUBLE) / 1000000 AS revenue_m
 FROM segs s LEFT JOIN qseg q ON q.rfm_segment = s.rfm_segment GROUP BY s.rfm_segment"""
 
+SEGMENT_REVENUE_NTILE_SQL = f"""WITH {LATEST}, {NTILE}, {SEGMENTS_LIST}
+SELECT s.rfm_segment, CAST(coalesce(sum(n.monetary), 0) AS DECIMAL(20,2)) AS revenue,
+       CAST(coalesce(sum(n.monetary), 0) AS DOUBLE) / 1000000 AS revenue_m
+FROM segs s LEFT JOIN nseg n ON n.rfm_segment = s.rfm_segment GROUP BY s.rfm_segment"""
+
 SEGMENT_CONCENTRATION_SQL = f"""WITH {LATEST}, {FEATURES}, {QCUT}
 SELECT 'Champion' AS segment,
        count(*) FILTER (WHERE rfm_segment = 'Champion') * 100.0 / count(*) AS pct_customers,
