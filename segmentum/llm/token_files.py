@@ -39,7 +39,7 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 class LibraryEncoder(WordEncoder):
     """The tokenizers library with one of its files, special tokens in texts included.
 
-    Plain words go in by the thousand, with a tokenizer that only splits at spaces: nothing
+    Plain words go in by the hundred, with a tokenizer that only splits at spaces: nothing
     else in the file's preparation of texts would change them. Their ids part after the
     tokens that end a word.
     """
@@ -60,10 +60,10 @@ class LibraryEncoder(WordEncoder):
     def encode_words(self, words: list[str]) -> list[bytes]:
         plain = [i for i, word in enumerate(words) if PLAIN.fullmatch(word)]
         found: dict[int, bytes] = {}
-        for at in range(0, len(plain), 1000):
-            some = plain[at:at + 1000]
-            text = byte_names(" ".join([words[i] for i in some]))
-            ids = np.array(self.spaced.encode(text, add_special_tokens=False).ids, "<u4")
+        for at in range(0, len(plain), 200):
+            some = plain[at:at + 200]
+            text = " ".join([byte_names(words[i]) for i in some])
+            ids = np.array(self.spaced.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
             data = ids.tobytes()
             found.update(zip(some, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))

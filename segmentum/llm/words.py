@@ -27,9 +27,9 @@ _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_NAMES = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - _VISIBLE)) if b != 32}
 
 
-def byte_names(text: str) -> str:
-    """Words in the alphabet of byte-level vocabularies; spaces between them stay."""
-    return text.encode().decode("latin-1").translate(_BYTE_NAMES)
+def byte_names(word: str) -> str:
+    """A word in the alphabet of byte-level vocabularies."""
+    return word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_NAMES)
 
 
 def words_of(text: str) -> list[str]:
