@@ -5,8 +5,8 @@
     spark-submit --py-files segmentum.zip segmentum/__main__.py JOB ROOT [--out PATH]
 
 JOB is a job name (for example ``segment_summary`` or ``streaming_rfm_state``),
-ROOT the folder holding the retail tables. Without ``--out`` the first rows are
-printed.
+ROOT the folder holding the retail tables. ``--out`` names a new folder;
+without it the first rows are printed.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def main(argv=None) -> int:
     spark = SparkSession.builder.appName(f"segmentum {args.job}").getOrCreate()
     result = found[args.job](spark, args.root)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write
         if args.format == "csv":
             writer.option("header", True).csv(args.out)
         else:

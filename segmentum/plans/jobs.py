@@ -223,9 +223,8 @@ def dimension_values(spark: SparkSession, root: str) -> DataFrame:
 
 def load_retail_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_folder(spark, "load_retail_tables")
-    return quality.load_retail_tables(read_table(spark, root, "customers"),
-                                      read_table(spark, root, "purchases"),
-                                      read_table(spark, root, "behavior"), out_dir)
+    tables = [read_table(spark, root, name, complete=True) for name in ("customers", "purchases", "behavior")]
+    return quality.load_retail_tables(*tables, out_dir)
 
 
 # Engagement

@@ -124,6 +124,8 @@ def load_retail_tables(customers: DataFrame, purchases: DataFrame, behavior: Dat
                        out_dir: str) -> DataFrame:
     """Write typed tables of kept rows and one quarantine table; return kept/rejected counts.
 
+    They become new folders in ``out_dir``; the job fails if one exists.
+
     The counts are read back from the written tables, so they describe what was
     stored.
     """
@@ -133,15 +135,14 @@ def load_retail_tables(customers: DataFrame, purchases: DataFrame, behavior: Dat
     checked = {name: df.checkpoint()
                for name, df in validate_tables(customers, purchases, behavior).items()}
     for name, df in checked.items():
-        df.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite") \
-          .parquet(f"{out_dir}/{name}")
+        df.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{out_dir}/{name}")
     quarantine = None
     for name, df in checked.items():
         q = df.where(F.col("reason").isNotNull()).select(
             F.lit(name).alias("table_name"), "reason",
             F.to_json(F.struct(*[c for c in df.columns if c != "reason"])).alias("row"))
         quarantine = q if quarantine is None else quarantine.unionByName(q)
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    quarantine.write.parquet(f"{out_dir}/quarantine")
     counts = None
     for name in checked:
         kept = spark.read.parquet(f"{out_dir}/{name}").agg(

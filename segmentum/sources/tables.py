@@ -1,7 +1,7 @@
 """Readers and writers for the retail tables.
 
-Tables live as ``<root>/<name>.parquet`` (a file or a folder of files). CSV
-input is supported with a declared schema (strict) or with inference.
+A table lives as ``<root>/<name>.parquet`` or, where there is none, as
+``<root>/<name>.csv`` with a header (a file or a folder of files).
 """
 
 from __future__ import annotations
@@ -13,23 +13,53 @@ from pyspark.sql import types as T
 from segmentum.sources.schemas import SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, kind: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{kind}"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one retail table from ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def require_columns(found: list[str], schema: T.StructType, path: str) -> None:
+    missing = [c for c in schema.names if c not in found]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
+
+def read_table(spark: SparkSession, root: str, name: str, complete: bool = False) -> DataFrame:
+    """Read one retail table from ``root`` with its declared schema.
+
+    With ``complete``, Parquet files that lack a declared column fail; otherwise the
+    column is null. CSV files must always have all columns.
+    """
+    path, csv = table_path(root, name), table_path(root, name, "csv")
+    if not exists(spark, path) and exists(spark, csv):
+        return read_csv_typed(spark, csv, SCHEMAS[name])
+    if complete:
+        require_columns(spark.read.parquet(path).columns, SCHEMAS[name], path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load a headed CSV into a declared table; a header or row that does not fit fails the job."""
-    return (spark.read.schema(schema)
-            .option("header", True)
+    """Load a headed CSV into a declared table.
+
+    Columns are found by name, in any order, and further columns are left out. A missing
+    column or a value that does not fit its type fails the job. An empty field is null,
+    quoted or not. Quoted fields may span lines, so a file is read by one task: deliver
+    large tables as many files.
+    """
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    header = reader.csv(path).columns
+    require_columns(header, schema, path)
+    in_file_order = T.StructType([schema[c] if c in schema.names else T.StructField(c, T.StringType())
+                                  for c in header])
+    return (reader.schema(in_file_order)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
             .option("dateFormat", "yyyy-MM-dd")
-            .csv(path))
+            .csv(path).select(*schema.names))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, date_cols=()) -> DataFrame:
@@ -40,6 +70,8 @@ def read_csv_inferred(spark: SparkSession, path: str, date_cols=()) -> DataFrame
     return df
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a result with a header row and no index column."""
-    df.write.mode(mode).option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a result to a new folder, with a header row and no index column."""
+    (df.write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))

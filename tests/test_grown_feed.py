@@ -7,7 +7,8 @@ import pytest
 
 from segmentum.operators.reports import segment_distribution
 from segmentum.operators.rfm import approx_scores_qcut
-from segmentum.sources.schemas import CUSTOMERS, PURCHASES
+from segmentum.plans import models
+from segmentum.sources.schemas import CUSTOMERS, PURCHASES, SCHEMAS
 from segmentum.sources.tables import read_csv_typed
 from segmentum.streaming.jobs import incremental_rfm_upsert
 
@@ -46,8 +47,23 @@ def test_distribution_of_no_buyers_is_all_zeros(spark):
     assert [(r.customers, r.pct) for r in segment_distribution(none).collect()] == [(0, 0.0)] * 5
 
 
-def test_csv_with_another_column_order_is_refused(spark, tmp_path):
-    names = CUSTOMERS.fieldNames()
-    (tmp_path / "customers.csv").write_text(",".join([names[0], *names[:0:-1]]) + "\n1,,,,,\n")
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    first, second = tmp_path / "customers.csv" / "a.csv", tmp_path / "customers.csv" / "b.csv"
+    first.parent.mkdir()
+    first.write_text("city,gender,age,customer_id,channel,signup_date\nPune,F,30,1,App,2021-01-02\n")
+    row = (1, 30, "F", "Pune", dt.date(2021, 1, 2), "App")
+    assert [tuple(r) for r in read_csv_typed(spark, str(first.parent), CUSTOMERS).collect()] == [row]
+    # Files of one table must agree on the order.
+    second.write_text(",".join(CUSTOMERS.fieldNames()) + "\n2,,,,,\n")
     with pytest.raises(Exception, match="(?i)header"):
-        read_csv_typed(spark, str(tmp_path / "customers.csv"), CUSTOMERS).collect()
+        read_csv_typed(spark, str(first.parent), CUSTOMERS).collect()
+
+
+def test_more_clusters_than_buyers(spark, tmp_path):
+    rows = [(i, i, dt.date(2024, 1, i), Decimal(i * i), "Books", "UPI", None, dt.datetime(2024, 2, 1)) for i in (1, 2, 3)]
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame(rows if name == "purchases" else [], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(ValueError, match="k = 4"):
+        models.kmeans_select_k(spark, str(tmp_path), ks=(2, 4), restarts=2)
+    found = models.segment_customers(spark, str(tmp_path), ks=(2, 4), restarts=2).collect()
+    assert sorted(r.customer_id for r in found) == [1, 2, 3] and {r.kmeans_cluster for r in found} == {0, 1}
