@@ -7,8 +7,8 @@ nodes branch on. The trees repeat this until the chance to miss a pair is small.
 
 Comparison has two parts. In the nodes, short sketches rule out most pairs and tie the
 rest into clusters. Then the texts of each cluster meet in one task, where all
-intersections of their full shingle sets are counted exactly. Clusters too large for a
-task are compared node by node instead.
+intersections of their full shingle sets are counted exactly. Nodes and clusters too
+large for a task are compared block against block, without the pairs already tied.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentum.llm.graphs import connected_components
@@ -33,6 +33,8 @@ from segmentum.runtime import ship_package
 TREES, DEPTH = 16, 4
 # Documents that are compared exhaustively in one task.
 NODE_LIMIT = 500
+# So many of the most linked documents of a large group meet all its other documents first.
+HUBS = 16
 # One bit of each of so many minwise tokens is the sketch of a document.
 SKETCH_BITS = 256
 
@@ -164,11 +166,59 @@ def links_in_groups(rows: DataFrame, value: str, compare: Callable[[list], np.nd
             .mapInArrow(links, "a long, b long"))
 
 
-def small_nodes(sets: DataFrame) -> DataFrame:
+def links_in_large_groups(groups: DataFrame, values: DataFrame, value: str,
+                          compare: Callable[[list], np.ndarray]) -> DataFrame:
+    """Like ``links_in_groups``, for parts (``part``, ``key``) that do not fit a task.
+
+    ``values`` has ``key`` and ``value``. Blocks of each part are compared first, then the
+    most linked members with all blocks, since copies of one original are often closer to
+    it than to each other. What is tied to a part's largest component by then is done; all
+    other members are compared with the whole part, one pair of blocks in a task.
+    """
+    def compared(rows: DataFrame) -> DataFrame:
+        return stored(links_in_groups(rows.join(values, "key"), value, compare), "near_copy_links")
+
+    def blocks(size: Column) -> Column:
+        return F.ceil(size * 2 / NODE_LIMIT).cast("int")
+
+    spread = F.xxhash64("key", "part")
+    sizes = groups.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    dealt = stored(groups.join(sizes, "part")
+                   .select("part", "key", F.pmod(spread, blocks(F.col("size"))).cast("int").alias("block")),
+                   "near_copy_blocks")
+    task = F.xxhash64("part", "block").alias("part")
+    links = compared(dealt.select(task, "key"))
+
+    degrees = links.groupBy(F.col("b").alias("key")).agg(F.count(F.lit(1)).alias("degree"))
+    rank = F.row_number().over(Window.partitionBy("part").orderBy(F.desc("degree"), "key"))
+    hubs = dealt.join(degrees, "key").withColumn("rank", rank).where(F.col("rank") <= HUBS).select("part", "key")
+    guests = hubs.join(dealt.select("part", "block").distinct(), "part").select("part", "key", "block")
+    links = links.union(compared(dealt.select("part", "key", "block").union(guests).distinct().select(task, "key")))
+
+    tied = connected_components(links)
+    homes = stored(dealt.join(tied, F.col("key") == F.col("node"), "left")
+                   .select("part", "key", F.coalesce("component", "key").alias("home")), "near_copy_homes")
+    counts = homes.groupBy("part", "home").agg(F.count(F.lit(1)).alias("size"))
+    mains = (counts.groupBy("part").agg(F.max(F.struct("size", "home")).alias("main"), F.sum("size").alias("all"))
+             .where(F.col("all") > F.col("main.size"))
+             .select("part", F.col("main.home").alias("main"), blocks(F.col("main.size")).alias("inner"),
+                     blocks(F.col("all") - F.col("main.size")).alias("outer")))
+    # Blocks of the largest component follow those of the other members and skip each other.
+    inside = F.col("home") == F.col("main")
+    block = F.when(inside, F.col("outer") + F.pmod(spread, F.col("inner"))).otherwise(F.pmod(spread, F.col("outer")))
+    last = F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
+    pairs = (homes.join(mains, "part").select("part", "key", block.cast("int").alias("block"), last.alias("last"))
+             .select("part", "key", "block", F.explode(F.sequence(F.lit(0), "last")).alias("other"))
+             .where("block <> other")
+             .select(F.xxhash64("part", F.least("block", "other"), F.greatest("block", "other")).alias("part"), "key"))
+    return links.union(compared(pairs))
+
+
+def tree_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """``part``, ``key`` and ``sketch``: for every tree the first node on a document's path with few enough documents.
 
     Nodes still too large at the last level hold documents that agree on DEPTH minwise
-    tokens; they are dealt into parts by hash, differently in every tree.
+    tokens; they come apart from the others, as ``part`` and ``key``.
     """
     nodes = sets.select("key", "sketch", F.explode("paths").alias("path"))
     found = None
@@ -176,16 +226,14 @@ def small_nodes(sets: DataFrame) -> DataFrame:
         nodes = nodes.withColumn("part", F.get("path", F.lit(level)))
         sizes = nodes.groupBy("part").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         nodes = stored(nodes.join(sizes, "part"), "near_copy_nodes")
-        small = nodes.where(F.col("size") <= NODE_LIMIT)
+        small = nodes.where(F.col("size") <= NODE_LIMIT).select("part", "key", "sketch")
         found = small if found is None else found.unionByName(small)
         nodes = nodes.where(F.col("size") > NODE_LIMIT)
         if nodes.isEmpty():
-            return found.select("part", "key", "sketch")
+            return found, None
         if level < DEPTH - 1:
             nodes = nodes.drop("part", "size")
-    block = F.pmod(F.xxhash64("key", "part"), F.ceil(F.col("size") * 2 / NODE_LIMIT))
-    dealt = nodes.withColumn("part", F.xxhash64("part", block))
-    return found.unionByName(dealt).select("part", "key", "sketch")
+    return found, nodes.select("part", "key")
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id",
@@ -204,19 +252,29 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     sets = stored(own.where("n_shingles > 0").groupBy("set_key")
                   .agg(F.min(F.struct("key", "sketch", "paths")).alias("first")).select("set_key", "first.*"),
                   "near_copy_sets")
-    nodes = stored(small_nodes(sets), "near_copy_parts")
+    small, large = tree_nodes(sets)
     # Bits differ with probability (1 - s) / 2; 4.5 standard deviations are added.
     odds = (1 - percent / 100) / 2
     distance = int(SKETCH_BITS * odds + 4.5 * sqrt(SKETCH_BITS * odds * (1 - odds)))
-    clusters = connected_components(links_in_groups(nodes, "sketch", lambda s: close_sketches(s, distance)))
+
+    def close(sketches: list[bytes]) -> np.ndarray:
+        return close_sketches(sketches, distance)
+
+    def similar(some: list[str]) -> np.ndarray:
+        return similar_texts(some, words, percent)
+
+    links = links_in_groups(small, "sketch", close)
+    if large is not None:
+        links = links.union(links_in_large_groups(large, sets.select("key", "sketch"), "sketch", close))
+    clusters = connected_components(links)
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    clusters = stored(clusters.join(sizes, "component"), "near_copy_clusters")
-    large = clusters.where(F.col("size") > NODE_LIMIT)
-    groups = (clusters.where(F.col("size") <= NODE_LIMIT).select(F.col("component").alias("part"), F.col("node").alias("key"))
-              .union(nodes.join(large, nodes["key"] == large["node"])
-                     .select(F.xxhash64("part", "component").alias("part"), "key")))
+    clusters = stored(clusters.join(sizes, "component")
+                      .select(F.col("component").alias("part"), F.col("node").alias("key"), "size"), "near_copy_clusters")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    links = links_in_groups(groups.join(texts, "key"), "text", lambda t: similar_texts(t, words, percent))
+    links = links_in_groups(clusters.where(F.col("size") <= NODE_LIMIT).join(texts, "key"), "text", similar)
+    large = clusters.where(F.col("size") > NODE_LIMIT).select("part", "key")
+    if not large.isEmpty():
+        links = links.union(links_in_large_groups(large, texts, "text", similar))
     found = connected_components(links)
     named = sets.select("set_key", F.col("key").alias("first")).join(found, F.col("first") == F.col("node"), "left")
     named = stored(named.select("set_key", F.coalesce("component", "first").alias("component")), "near_copy_groups")

@@ -74,6 +74,39 @@ def test_one_document_of_each_group_stays(spark, rows):
         key for key, (_, first) in expected(rows, 5, 80).items() if key == first)
 
 
+def test_copies_closer_to_the_original_than_to_each_other(spark):
+    """3,000 copies of one text: 0.86 alike to it or more, and mostly below 0.80 among themselves."""
+    rng = random.Random(14)
+    words = [f"w{i}" for i in range(240)]
+    texts = [" ".join(words)]
+    for copy in range(3000):
+        changed = list(words)
+        for place in rng.sample(range(2, 238, 5), 6):
+            changed[place] = f"new{copy}x{place}"
+        texts.append(" ".join(changed))
+    original = shingles(texts[0], 3)
+    assert all(100 * len(original & s) >= 85 * len(original | s) for s in (shingles(t, 3) for t in texts[1:]))
+    docs = spark.createDataFrame([(7 * i % 3001, text, "x") for i, text in enumerate(texts, 1)], SCHEMA)
+    assert {r.component_id for r in near_copies.near_copies(docs, 3, 85).collect()} == {0}
+
+
+@pytest.mark.parametrize("hubs", [0, 2])
+def test_large_groups_are_compared_in_full(spark, monkeypatch, hubs):
+    """Numbers are linked if they differ by 7: every link counts, and most cross the blocks."""
+    monkeypatch.setattr(near_copies, "NODE_LIMIT", 20)
+    monkeypatch.setattr(near_copies, "HUBS", hubs)
+    groups = spark.createDataFrame([(part, 1000 * part + i) for part in (1, 2) for i in range(150)],
+                                   "part long, key long")
+    values = groups.select("key", groups["key"].alias("number"))
+
+    def linked(numbers):
+        return np.abs(np.subtract.outer(numbers, numbers)) == 7
+
+    links = near_copies.links_in_large_groups(groups, values, "number", linked)
+    found = {r.node: r.component for r in graphs.connected_components(links).collect()}
+    assert found == {1000 * part + i: 1000 * part + i % 7 for part in (1, 2) for i in range(150)}
+
+
 def test_no_documents_and_no_links(spark):
     assert near_copies.near_copies(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = spark.createDataFrame([(1, "a b c", None), (2, "d e f", None)], SCHEMA)
