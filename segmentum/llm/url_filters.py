@@ -1,9 +1,10 @@
 """URL filters: fixed rules, and path templates judged by their labelled purity.
 
-The templates of a host form a tree over path segments. Segments with a digit, and
-all segments where a host has very many different ones, are variable and become one
-wildcard; so do branches whose labels do not differ significantly from those of their
-siblings.
+The templates of a host form a tree over path segments. Segments with a digit are
+variable and become one wildcard; so do branches whose labels do not differ significantly
+from those of their siblings. Branches without labels never join labelled ones. Where no
+page has a label, very many different segments become one wildcard too, which only
+shortens the list of templates.
 A template is rejected when nearly all labelled pages under it are bad; the share
 is smoothed, so templates with few labels or none are let through.
 """
@@ -21,7 +22,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Path segments that form the tree; what lies deeper does not tell templates apart.
 DEPTH = 3
-# More different segments than this at one place are variable.
+# More different segments than this at one place are variable if none has a label.
 MOST_BRANCHES = 20
 # A branch joins its siblings from this many labels on, if the shares of bad pages
 # differ by less than this many standard errors.
@@ -68,17 +69,17 @@ def rejected_templates(pages: DataFrame) -> DataFrame:
             F.count("segment").alias("width"), F.sum("labels").alias("all_labels"),
             F.sum("bad_pages").alias("all_bad"))
         named = (branches.join(joints, ["host", "template"])
-                 .select("host", "template", "segment", is_variable().alias("variable")))
+                 .select("host", "template", "segment", wildcard().alias("wildcard")))
         # Segments of one joint are many, so only the exceptions from "stays" travel on.
-        variable = (named.where("variable")
+        variable = (named.where("wildcard is not null")
                     .select(F.col("host").alias("h"), F.col("template").alias("t"),
-                            F.col("segment").alias("s"), "variable"))
-        step = F.when(F.col("segment").isNull(), "").when(F.col("variable"), "/*").otherwise(
-            F.concat(F.lit("/"), F.col("segment")))
+                            F.col("segment").alias("s"), "wildcard"))
+        step = F.when(F.col("segment").isNull(), "").otherwise(
+            F.concat(F.lit("/"), F.coalesce("wildcard", "segment")))
         rows = (rows.join(variable, (F.col("host") == F.col("h")) & (F.col("template") == F.col("t"))
                           & (F.col("segment") == F.col("s")), "left")
                 .withColumn("template", F.concat("template", step))
-                .drop("segment", "h", "t", "s", "variable"))
+                .drop("segment", "h", "t", "s", "wildcard"))
         rows = stored(rows, "url_templates")
     share = ((F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)) + PRIOR_PAGES / 2)
              / (F.count("bad") + PRIOR_PAGES))
@@ -89,15 +90,20 @@ def rejected_templates(pages: DataFrame) -> DataFrame:
             .withColumn("rejected", F.col("h").isNotNull()).drop("h", "t"))
 
 
-def is_variable() -> Column:
-    """Whether a branch becomes part of its joint's wildcard."""
+def wildcard() -> Column:
+    """The wildcard that a branch becomes part of; null if it keeps its name.
+
+    Segments with a digit have one of their own, ``#``, where siblings have labels that
+    do not speak for them.
+    """
     rest, rest_bad = F.col("all_labels") - F.col("labels"), F.col("all_bad") - F.col("bad_pages")
     pooled = F.col("all_bad") / F.col("all_labels")
     error = F.sqrt(pooled * (1 - pooled) * (F.lit(1.0) / F.col("labels") + F.lit(1.0) / rest))
     differs = F.abs(F.col("bad_pages") / F.col("labels") - rest_bad / rest) > STANDARD_ERRORS * error
     alike = F.when((F.col("labels") >= LEAST_LABELS) & (rest >= LEAST_LABELS), ~differs)
-    return F.col("segment").isNotNull() & ((F.col("width") > MOST_BRANCHES)
-                                           | F.coalesce(alike, F.lit(False)))
+    many = (F.col("width") > MOST_BRANCHES) & (F.col("all_labels") == 0)
+    return F.when(F.col("segment").isNotNull() & (many | F.coalesce(alike, F.lit(False))), "*").when(
+        (F.col("segment") == "*") & (rest > 0), "#")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id",

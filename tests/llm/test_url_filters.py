@@ -49,6 +49,14 @@ def test_many_words_in_one_place_are_variable(spark):
     assert {r.template for r in got.values()} == {"/*/x"}
 
 
+def test_pages_without_labels_do_not_inherit_a_verdict(spark):
+    words = [a + b for a in "abcdef" for b in "uvwxyz"]
+    blocked = [f"http://h.net/{lang}/{i}" for lang in ("es", "fr") for i in range(8)]
+    clean = [f"http://h.net/{w}/12" for w in words] + ["http://h.net/2024/12"]
+    got = judged(spark, blocked + clean, {"net/es/": "block", "net/fr/": "block"})
+    assert [got[i].verdict for i in range(len(got))] == ["block"] * len(blocked) + ["allow"] * len(clean)
+
+
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, host string")
     assert url_filters.judge_urls(pages, RULES).count() == 0
