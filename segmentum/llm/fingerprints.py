@@ -1,7 +1,7 @@
 """Document fingerprints by consistent weighted sampling.
 
-A document is a set of phrases, each weighted by how often it occurs. For every
-sample a phrase draws gamma and uniform numbers from its own hash; the phrase that
+A document is a set of terms, each weighted by how often it occurs. For every
+sample a term draws gamma and uniform numbers from its own hash; the term that
 comes first under its weight is the sample. Two documents agree on a sample with the
 probability of their generalised Jaccard similarity: the sum of the smaller weights
 over the sum of the larger ones.
@@ -13,9 +13,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLES = 32
-# A phrase ends at a space after a mark or after one of the letters that often end
-# words, so that an edit changes only the phrases it touches.
-PHRASE_END = r"(?<=[^\p{L}\p{N}]|[eEsSnN])[\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]+"
+# Thai to Myanmar, Khmer, Chinese and Japanese, which have no spaces between words, and other
+# very long runs without one. Such words count by their runs of three characters. Ranges of
+# code points are faster to match than names of scripts.
+UNSPACED = (r"[\u0E00-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\uFF66-\uFF9D\x{20000}-\x{3FFFF}]"
+            r"|[^\x20\x09-\x0D]{64}")
+CHARACTER_RUNS = r"(?s)(?=(.{3}|^.{1,2}$))"
+
+
+def terms(text: Column) -> Column:
+    """The words of a text, in scripts without spaces its runs of characters; may have empty strings."""
+    words = F.split(text, SPACE)
+    parted = F.flatten(F.transform(words, lambda word: F.when(
+        word.rlike(UNSPACED), F.regexp_extract_all(word, F.lit(CHARACTER_RUNS), F.lit(1))).otherwise(F.array(word))))
+    return F.when(text.rlike(UNSPACED), parted).otherwise(words)
 
 
 def uniform(bits: Column, shift: int, width: int) -> Column:
@@ -24,14 +36,14 @@ def uniform(bits: Column, shift: int, width: int) -> Column:
     return (part + 0.5) * (1.0 / (1 << width))
 
 
-def sample_value(phrase: Column, log_weight: Column, sample: int) -> Column:
-    """The logarithm by which a phrase competes for a sample; the smallest wins.
+def sample_value(term: Column, log_weight: Column, sample: int) -> Column:
+    """The logarithm by which a term competes for a sample; the smallest wins.
 
     The draws are r and c from Gamma(2, 1) and b from (0, 1). The weight counts only
     through the step t = floor(ln w / r + b), so equal draws win in both documents
     unless the weights lie a step apart.
     """
-    first, second = F.xxhash64(phrase, F.lit(2 * sample)), F.xxhash64(phrase, F.lit(2 * sample + 1))
+    first, second = F.xxhash64(term, F.lit(2 * sample)), F.xxhash64(term, F.lit(2 * sample + 1))
     r = -F.log(uniform(first, 0, 21) * uniform(first, 21, 21))
     b = uniform(first, 42, 21)
     c = -F.log(uniform(second, 0, 31) * uniform(second, 31, 31))
@@ -41,27 +53,27 @@ def sample_value(phrase: Column, log_weight: Column, sample: int) -> Column:
 def fingerprint_rows(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """``keys`` and ``samples`` (SAMPLES whole numbers) for every text; ``keys`` tell rows apart.
 
-    A null text, or one without a phrase, has null samples.
+    A null text, or one without a term, has null samples.
     """
-    phrases = (texts.select(*keys, F.explode_outer(F.split(text, PHRASE_END)).alias("phrase"))
-               .select(*keys, F.when(F.col("phrase") != "", F.xxhash64("phrase")).alias("phrase"))
-               .groupBy(*keys, "phrase").agg(F.count("phrase").alias("weight")))
-    drawn = phrases.select(*keys, F.col("phrase"), F.log(F.col("weight")).alias("log_weight"))
-    samples = [F.min(F.when(F.col("phrase").isNotNull(), sample_value(F.col("phrase"), F.col("log_weight"), k)))
+    counted = (texts.select(*keys, F.explode_outer(terms(F.col(text))).alias("term"))
+               .select(*keys, F.when(F.col("term") != "", F.xxhash64("term")).alias("term"))
+               .groupBy(*keys, "term").agg(F.count("term").alias("weight")))
+    drawn = counted.select(*keys, F.col("term"), F.log(F.col("weight")).alias("log_weight"))
+    samples = [F.min(F.when(F.col("term").isNotNull(), sample_value(F.col("term"), F.col("log_weight"), k)))
                .alias(f"sample{k}") for k in range(SAMPLES)]
     row = F.when(F.col("sample0").isNotNull(), F.array(*[F.hash(f"sample{k}") for k in range(SAMPLES)]))
     return drawn.groupBy(*keys).agg(*samples).select(*keys, row.alias("samples"))
 
 
 def as_text(samples: Column) -> Column:
-    """A fingerprint as 8 hexadecimal digits per sample; empty for a text without phrases."""
+    """A fingerprint as 8 hexadecimal digits per sample; empty for a text without terms."""
     digits = F.transform(samples, lambda s: F.lpad(F.lower(F.hex(
         s.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))), 8, "0"))
     return F.coalesce(F.array_join(digits, ""), F.lit(""))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of samples that agree: 1 if both texts lack phrases, 0 if one does."""
+    """Share of samples that agree: 1 if both texts lack terms, 0 if one does."""
     agree = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / SAMPLES
     return (F.when(a.isNull() & b.isNull(), 1.0)
             .when(a.isNull() | b.isNull(), 0.0).otherwise(agree))

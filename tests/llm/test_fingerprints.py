@@ -48,6 +48,17 @@ def test_collision_rate_is_the_weighted_jaccard_similarity(spark):
     assert abs(mean - weighted_jaccard(one, two)) < 0.02
 
 
+def test_a_small_change_leaves_texts_alike_in_any_language(spark):
+    texts = ["今天天气很好我们去公园散步。孩子们在草地上放风筝。晚上大家一起回家吃饭。",
+             "мы вчера долго гуляли по старому городу", "πήγαμε χθες το πρωί στην παλιά αγορά μαζί",
+             "วันนี้อากาศดีเราไปเดินเล่นที่สวนสาธารณะ", "".join(f"{i * i:x}" for i in range(100, 200))]
+    rows = [(2 * i + side, text[:9] + "xy"[side] + text[10:]) for i, text in enumerate(texts) for side in (0, 1)]
+    got = compared(spark, rows)
+    for i in range(len(texts)):
+        assert got[2 * i].near_next > 0.4 and got[2 * i].near_edited > 0, texts[i]
+        assert got[2 * i + 1].near_next < 0.2
+
+
 def test_few_rows(spark):
     assert compared(spark, []) == {}
     row = compared(spark, [(5, "a b. c d")])[5]
