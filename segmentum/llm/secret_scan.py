@@ -40,7 +40,13 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
-RULES = (*BASE_RULES, Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"))
+# A private key from its first line to its last. Where the last line is missing, the key
+# ends with its lines of base64, of which only the final one may be short.
+RULES = (*BASE_RULES, Rule(
+    "pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+           r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+           r"|(?:(?:[\x20\x09-\x0D]|\\[nr])++(?:(?:Proc-Type|DEK-Info):[^\n\\]*+|[A-Za-z0-9+/=]{24,}+))++"
+           r"(?:(?:\r?\n|\\n)[A-Za-z0-9+/=]{1,23}+(?![^\r\n\\]))?)?", version=2))
 
 SCANNED = "blob string, rules array<string>"
 FINDINGS = "blob string, rule string, spans array<struct<start: int, end: int>>"
