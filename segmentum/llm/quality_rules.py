@@ -1,8 +1,8 @@
 """Quality rules: repeated words first, then compression bands.
 
 Text that compresses far better than prose repeats itself, and text that hardly
-compresses is noise. Zstandard's ratio is taken over the whole text and over fixed
-chunks, so that a bad stretch in a long text counts too. Ratios rise with length, and
+compresses is noise. Zstandard's ratio is taken over the whole text and over chunks that
+cover it to its end, so that a bad stretch in a long text counts too. Ratios rise with length, and
 so do the limits.
 """
 
@@ -40,11 +40,13 @@ def ratio(data: bytes) -> float:
 
 
 def within_bands(data: bytes) -> bool:
-    """Whether the text as a whole, and enough of its full chunks, compress like prose."""
+    """Whether the text as a whole, and enough of its chunks, compress like prose."""
     _, low, high = BANDS[bisect_right([b[0] for b in BANDS], len(data)) - 1]
     if data and not low <= ratio(data) <= high:
         return False
-    chunks = range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)
+    chunks = [*range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    if chunks and len(data) % CHUNK_BYTES:
+        chunks.append(len(data) - CHUNK_BYTES)  # overlaps the one before
     bad = sum(not CHUNK_BAND[0] <= ratio(data[at:at + CHUNK_BYTES]) <= CHUNK_BAND[1] for at in chunks)
     return bad <= MOST_BAD_CHUNKS * len(chunks)
 

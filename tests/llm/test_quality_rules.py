@@ -53,6 +53,14 @@ def test_bands_reject_repetition_and_noise():
     assert quality_rules.ratio(rng.randbytes(9000)) < 1.2 and not quality_rules.within_bands(rng.randbytes(9000))
 
 
+def test_filler_counts_at_either_end():
+    text = prose(random.Random(7), 2000).encode()[:4096]
+    filler = b"=" * 2500
+    assert quality_rules.within_bands(text)
+    assert not quality_rules.within_bands(filler + text)
+    assert not quality_rules.within_bands(text + filler)
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "text string")
     assert empty.where(quality_rules.quality_udf(spark)("text")["kept"]).count() == 0
