@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentum.llm import (bpe, fingerprints, language_id, mixing, near_copies, quality_rules, secret_scan,
-                           shards, token_files, url_filters)
+from segmentum.llm import (bpe, decontamination, divergence, fingerprints, language_id, merkle, mixing, near_copies,
+                           quality_rules, secret_scan, shards, token_files, url_filters)
 from segmentum.llm.words import tokenizer_definition
 from segmentum.llm.tables import read_corpus
 from segmentum.runtime import run_folder
@@ -94,3 +94,32 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     label = language_id.language_udf(docs, network)
     return (docs.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), label("text").alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source of a language differs from the others, and by which terms."""
+    return divergence.source_divergence(read_corpus(spark, root, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and of which."""
+    found = decontamination.find_leaks(read_corpus(spark, root, "documents").select("doc_id", "text"),
+                                       read_corpus(spark, root, "benchmark"))
+    return found.select("doc_id", "leaks.n_words", "leaks.n_hit", F.size("leaks.items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("leaks.items", ","), 256).alias("items_sha256"),
+                        (F.col("leaks.n_hit") > 0).alias("contaminated"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle proof for every document, tried on a seventh of them with a changed length."""
+    def leaf(n_chars):
+        return merkle.leaf_digest("doc_id", "source", "lang", n_chars, "text")
+
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, leaf(F.col("n_chars") + 1))
+    leaves = read_corpus(spark, root, "documents").select(
+        "doc_id", "lang", leaf("n_chars").alias("leaf"), changed.alias("changed"))
+    proven = merkle.with_proofs(leaves, "lang", "doc_id").withColumn(
+        "folded_root", merkle.fold(F.coalesce("changed", "leaf"), F.col("proof")))
+    siblings = F.array_join(F.transform("proof", lambda step: F.lower(F.hex(step["digest"]))), "")
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
