@@ -15,10 +15,10 @@ import argparse
 import inspect
 import sys
 
-from segmentum.plans import jobs, models, tables
+from segmentum.plans import campaigns, jobs, models, tables
 from segmentum.streaming import jobs as streams
 
-MODULES = (jobs, models, tables, streams)
+MODULES = (jobs, models, tables, campaigns, streams)
 
 
 def available() -> dict:

@@ -627,3 +627,99 @@ FROM (VALUES ('customers'), ('purchases'), ('behavior')) AS t(table_name)
 CROSS JOIN (VALUES ('kept'), ('rejected')) AS o(outcome)
 LEFT JOIN allr a ON a.table_name = t.table_name
 GROUP BY t.table_name, o.outcome"""
+
+COHORT_RETENTION_SQL = f"""WITH {LATEST}, p AS (
+  SELECT customer_id, date_trunc('month', txn_date)::DATE AS month, amount,
+         min(date_trunc('month', txn_date)::DATE) OVER (PARTITION BY customer_id) AS cohort_month
+  FROM latest WHERE customer_id IS NOT NULL AND txn_date IS NOT NULL
+), sizes AS (
+  SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM p GROUP BY cohort_month
+)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_since, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT customer_id) AS active_buyers, count(DISTINCT customer_id) / any_value(cohort_size) AS retention,
+       sum(amount)::DECIMAL(20,2) AS revenue
+FROM p JOIN sizes USING (cohort_month) GROUP BY cohort_month, month"""
+
+_DISTINCT_EVENTS = f"""ev AS (
+  SELECT DISTINCT event_id, customer_id, {_EVENT_TYPE} AS event_type, event_ts FROM engagement_events
+  WHERE customer_id IS NOT NULL AND event_ts < TIMESTAMP '2025-01-01'
+)"""
+
+CART_RECOVERY_TARGETS_SQL = f"""WITH {LATEST}, {NTILE}, {_DISTINCT_EVENTS}, carts AS (
+  SELECT customer_id, max(event_ts) AS last_abandon, count(*) AS abandons FROM ev
+  WHERE event_type = 'cart_abandon' AND event_ts >= TIMESTAMP '2024-12-25' GROUP BY customer_id
+)
+SELECT c.customer_id, last_abandon, abandons, n.rfm_segment
+FROM carts c LEFT JOIN nseg n ON n.customer_id = c.customer_id
+WHERE NOT EXISTS (SELECT 1 FROM latest p WHERE p.customer_id = c.customer_id
+                  AND p.txn_date BETWEEN c.last_abandon::DATE AND DATE '2024-12-31')"""
+
+PURCHASE_FUNNEL_SQL = f"""WITH {LATEST}, {REGISTERED}, {_DISTINCT_EVENTS}, span AS (
+  SELECT * FROM ev WHERE event_ts >= TIMESTAMP '2024-12-02'
+), one AS (
+  SELECT customer_id, min(event_ts) AS reached_at FROM span WHERE event_type = 'session_start' GROUP BY ALL
+), two AS (
+  SELECT customer_id, min(event_ts) AS reached_at FROM span JOIN one USING (customer_id)
+  WHERE event_type = 'page_view' AND event_ts >= reached_at GROUP BY ALL
+), three AS (
+  SELECT customer_id, min(event_ts) AS reached_at FROM span JOIN two USING (customer_id)
+  WHERE event_type = 'wishlist_add' AND event_ts >= reached_at GROUP BY ALL
+), four AS (
+  SELECT DISTINCT customer_id FROM latest JOIN three USING (customer_id)
+  WHERE txn_date BETWEEN reached_at::DATE AND DATE '2024-12-31'
+), reached AS (
+  SELECT customer_id, 1 AS step FROM one UNION ALL SELECT customer_id, 2 FROM two
+  UNION ALL SELECT customer_id, 3 FROM three UNION ALL SELECT customer_id, 4 FROM four
+), named AS (
+  SELECT {_norm('channel')} AS channel, step FROM reached LEFT JOIN reg USING (customer_id)
+), starts AS (
+  SELECT channel, count(*) AS n FROM named WHERE step = 1 GROUP BY channel
+)
+SELECT s.channel, t.step::INTEGER AS step, count(n.step) AS customers, 100.0::DOUBLE * count(n.step) / s.n AS pct
+FROM starts s CROSS JOIN range(1, 5) t(step)
+LEFT JOIN named n ON n.step = t.step AND n.channel IS NOT DISTINCT FROM s.channel GROUP BY s.channel, t.step, s.n"""
+
+RECOMMEND_CATEGORIES_SQL = f"""WITH {LATEST}, b AS (
+  SELECT DISTINCT customer_id, {_norm('category')} AS category FROM latest
+  WHERE customer_id IS NOT NULL AND category IS NOT NULL
+), shares AS (
+  SELECT h.category AS because, c.category, count(*) / any_value(n.n) AS score
+  FROM b h JOIN b c ON h.customer_id = c.customer_id AND h.category <> c.category
+  JOIN (SELECT category, count(*) AS n FROM b GROUP BY category) n ON n.category = h.category GROUP BY ALL
+), scored AS (
+  SELECT b.customer_id, s.category, s.score, s.because FROM b JOIN shares s ON s.because = b.category
+  ANTI JOIN b own ON own.customer_id = b.customer_id AND own.category = s.category
+  QUALIFY row_number() OVER (PARTITION BY b.customer_id, s.category ORDER BY s.score DESC, s.because) = 1
+)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, category)::INTEGER AS place,
+       category, score, because
+FROM scored QUALIFY place <= 3"""
+
+_FIT_DATE = "DATE '2024-07-01'"
+_CLUSTER_FEATURES = ["recency", "frequency", "monetary", "app_sessions_30d", "pages_viewed_30d", "cart_abandons_30d",
+                     "wishlist_items", "email_opens_30d", "referrals_made"]
+
+
+def _as_of_fit(sql: str) -> str:
+    """The same query over purchases before the fit date, as of that date."""
+    past = LATEST.replace("latest AS (", "latest AS (SELECT * FROM (") + f" WHERE txn_date < {_FIT_DATE})"
+    return sql.replace(LATEST, past).replace("DATE '2025-01-01'", _FIT_DATE)
+
+
+def _each(template: str, between: str = ", ") -> str:
+    return between.join(template.replace("#", c) for c in _CLUSTER_FEATURES)
+
+
+SCORE_SAVED_CLUSTERS_SQL = f"""WITH old AS ({_as_of_fit(CUSTOMER_FEATURES_SQL)}),
+seg AS ({_as_of_fit(RFM_SEGMENTS_QCUT_SQL)}),
+today AS ({CUSTOMER_FEATURES_SQL}),
+stats AS (SELECT {_each('avg(#) AS m_#, stddev_pop(#) AS s_#')} FROM old),
+centers AS (
+  SELECT CASE rfm_segment WHEN 'Lost' THEN 0 WHEN 'At Risk' THEN 1 WHEN 'Potential' THEN 2 WHEN 'Loyal' THEN 3
+         ELSE 4 END AS kmeans_cluster, {_each('avg(CASE WHEN s_# > 0 THEN (# - m_#) / s_# ELSE 0 END) AS c_#')}
+  FROM old JOIN (SELECT customer_id, rfm_segment FROM seg) USING (customer_id), stats GROUP BY ALL
+)
+SELECT customer_id, kmeans_cluster,
+       sqrt({_each('(CASE WHEN s_# > 0 THEN (# - m_#) / s_# ELSE 0 END - c_#) ** 2', ' + ')}) AS distance
+FROM today, stats, centers
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY distance, kmeans_cluster) = 1"""
