@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from segmentum.llm.graphs import connected_components
 from segmentum.llm.shingles import mixed, shingle_set
-from segmentum.llm.tables import stored
+from segmentum.llm.tables import sent_if_small, stored
 from segmentum.runtime import ship_package
 
 # With similarity s, a pair meets at depth d of one of t trees with probability
@@ -35,6 +35,8 @@ TREES, DEPTH = 16, 4
 NODE_LIMIT = 500
 # So many of the most linked documents of a large group meet all its other documents first.
 HUBS = 16
+# Shingles that are looked up in each other at once.
+MOST_SHINGLES = 1 << 21
 # One bit of each of so many minwise tokens is the sketch of a document.
 SKETCH_BITS = 256
 
@@ -120,23 +122,27 @@ def similar_texts(texts: list[str], words: int, percent: int) -> np.ndarray:
     """Which texts have 100 * intersection >= percent * union, from their full shingle sets.
 
     Intersections are the product of the documents' incidence matrix with itself, summed
-    over blocks of those shingles that occur in more than one document.
+    over blocks of those shingles that occur in more than one document. Long texts take
+    several turns, each with a range of the shingles' hashes.
     """
     sets = [shingle_set(text, words) for text in texts]
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = np.cumsum(seen > 1) - 1
-    keep = seen[column] > 1
-    owner, column = owner[keep], shared[column[keep]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
+    turns = 1 + int(sizes.sum()) // MOST_SHINGLES
+    borders = [np.searchsorted(s, np.array([turn * 2**64 // turns for turn in range(1, turns)], np.uint64)) for s in sets]
     common = np.zeros((len(sets), len(sets)))
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-        low, high = np.searchsorted(column, [start, start + 4096])
-        block = np.zeros((len(sets), 4096), np.float32)
-        block[owner[low:high], column[low:high] - start] = 1
-        common += block @ block.T
+    for parts in zip(*map(np.split, sets, borders)):
+        owner = np.repeat(np.arange(len(parts)), [len(part) for part in parts])
+        _, column, seen = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        shared = np.cumsum(seen > 1) - 1
+        keep = seen[column] > 1
+        owner, column = owner[keep], shared[column[keep]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            low, high = np.searchsorted(column, [start, start + 4096])
+            block = np.zeros((len(sets), 4096), np.float32)
+            block[owner[low:high], column[low:high] - start] = 1
+            common += block @ block.T
     return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
@@ -176,7 +182,8 @@ def links_in_large_groups(groups: DataFrame, values: DataFrame, value: str,
     other members are compared with the whole part, one pair of blocks in a task.
     """
     def compared(rows: DataFrame) -> DataFrame:
-        return stored(links_in_groups(rows.join(values, "key"), value, compare), "near_copy_links")
+        few = sent_if_small(stored(rows, "near_copy_meetings"))
+        return stored(links_in_groups(values.join(few, "key"), value, compare), "near_copy_links")
 
     def blocks(size: Column) -> Column:
         return F.ceil(size * 2 / NODE_LIMIT).cast("int")
@@ -271,7 +278,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     clusters = stored(clusters.join(sizes, "component")
                       .select(F.col("component").alias("part"), F.col("node").alias("key"), "size"), "near_copy_clusters")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    links = links_in_groups(clusters.where(F.col("size") <= NODE_LIMIT).join(texts, "key"), "text", similar)
+    small = sent_if_small(clusters.where(F.col("size") <= NODE_LIMIT))
+    links = links_in_groups(texts.join(small, "key"), "text", similar)
     large = clusters.where(F.col("size") > NODE_LIMIT).select("part", "key")
     if not large.isEmpty():
         links = links.union(links_in_large_groups(large, texts, "text", similar))
