@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmentum.llm.tables import stored
+from segmentum.llm.tables import sent_if_small, stored
 
 
 @dataclass(frozen=True)
@@ -158,5 +158,5 @@ def redact_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES
     clean = F.aggregate(F.reverse(regions), F.col(text), lambda body, s: F.overlay(
         body, F.lit(mark), s["start"] + 1, s["end"] - s["start"]))
     redacted = F.when(F.col("_found").isNull(), F.col(text)).otherwise(clean)
-    return (docs.join(found, blob_id(F.col(text)) == F.col("_found.blob"), "left")
+    return (docs.join(sent_if_small(found), blob_id(F.col(text)) == F.col("_found.blob"), "left")
             .select(*[redacted.alias(c) if c == text else F.col(c) for c in docs.columns]))
