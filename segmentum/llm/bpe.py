@@ -194,7 +194,9 @@ class Encoder(WordEncoder):
         spec = json.loads(definition)
         if spec["model"]["type"] != "BPE" or not spec["model"]["end_of_word_suffix"] or spec["decoder"]:
             raise ValueError("a BPE vocabulary with an end-of-word suffix and no decoder is needed")
-        library = Tokenizer.from_str(definition)
+        # The library only normalises and splits; without the vocabulary it takes little memory.
+        library = Tokenizer.from_str(json.dumps(spec | {
+            "model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}))
         self.normalize = library.normalizer.normalize_str
         self.split = library.pre_tokenizer.pre_tokenize_str
         self.tokens = WordTokens(spec["model"])

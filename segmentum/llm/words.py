@@ -9,7 +9,7 @@ from abc import ABC, abstractmethod
 import pyarrow as pa
 
 # Encoded words that a worker remembers; beyond that it starts afresh.
-MOST_KNOWN = 300_000
+MOST_KNOWN = 150_000
 # Texts that are looked up together.
 SLICE = 256
 
