@@ -723,3 +723,19 @@ SELECT customer_id, kmeans_cluster,
        sqrt({_each('(CASE WHEN s_# > 0 THEN (# - m_#) / s_# ELSE 0 END - c_#) ** 2', ' + ')}) AS distance
 FROM today, stats, centers
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY distance, kmeans_cluster) = 1"""
+
+CUSTOMER_VISITS_SQL = f"""WITH ev AS (
+  SELECT DISTINCT event_id, customer_id, {_EVENT_TYPE} AS event_type, event_ts FROM engagement_events
+  WHERE customer_id IS NOT NULL
+), counted AS (
+  SELECT *, lag(event_ts) OVER (PARTITION BY customer_id ORDER BY event_ts, event_id) AS before FROM ev
+  WHERE event_type IN ('session_start', 'page_view', 'wishlist_add', 'cart_abandon')
+), numbered AS (
+  SELECT *, count(*) FILTER (before IS NULL OR event_ts > before + INTERVAL 30 MINUTE)
+            OVER (PARTITION BY customer_id ORDER BY event_ts, event_id) AS visit FROM counted
+)
+SELECT customer_id, min(event_ts) AS visit_start, max(event_ts) AS visit_end, count(*) AS events,
+       count(*) FILTER (event_type = 'page_view') AS page_views,
+       count(*) FILTER (event_type = 'wishlist_add') AS wishlist_adds,
+       count(*) FILTER (event_type = 'cart_abandon') AS cart_abandons
+FROM numbered GROUP BY customer_id, visit"""

@@ -21,6 +21,7 @@ from segmentum.streaming import events as ev
 from segmentum.streaming.purchases import (PurchaseTables, apply_purchase_batch, daily_revenue,
                                            rfm_state)
 from segmentum.streaming.state import KeyedTable, exists
+from segmentum.streaming.visits import VisitTable, apply_event_batch
 
 
 def _file_stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
@@ -155,3 +156,26 @@ def streaming_engagement_daily(spark: SparkSession, root: str,
     query, table = start_engagement_stream(spark, root, folder, interval=None)
     query.awaitTermination()
     return table.read()
+
+
+def start_visit_stream(spark: SparkSession, root: str, folder: str, gap: dt.timedelta = dt.timedelta(minutes=30),
+                       interval: str | None = "1 minute"):
+    """Start the stream that keeps the table of shop visits current; returns ``(query, table)``."""
+    table = VisitTable(spark, folder)
+    stream = ev.first_arrivals(_file_stream(spark, root, "engagement_events", ENGAGEMENT_EVENTS)
+                               .select("event_id", "customer_id", "event_type", "event_ts"))
+    writer = (stream.writeStream
+              .foreachBatch(lambda df, batch_id: apply_event_batch(df, table, f"stream-{batch_id}", gap))
+              .option("checkpointLocation", f"{folder}/_stream"))
+    writer = (writer.trigger(processingTime=interval) if interval
+              else writer.trigger(availableNow=True))
+    return writer.start(), table
+
+
+def customer_visits(spark: SparkSession, root: str, gap: dt.timedelta = dt.timedelta(minutes=30),
+                    folder: str | None = None) -> DataFrame:
+    """Shop visits of every customer: events at most ``gap`` apart, however late or often they arrived."""
+    folder = folder or run_folder(spark, "customer_visits")
+    query, table = start_visit_stream(spark, root, folder, gap, interval=None)
+    query.awaitTermination()
+    return table.visits.read()
