@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentum.functions.time import zoneless
+from segmentum.operators import rfm as scoring
 from segmentum.runtime import run_folder
 from segmentum.sources.schemas import ENGAGEMENT_EVENTS, PURCHASES
 from segmentum.sources.tables import read_table, table_path
 from segmentum.streaming import events as ev
+from segmentum.streaming.live_segments import SEGMENTS, LiveSegments, apply_live_batch
 from segmentum.streaming.purchases import (PurchaseTables, apply_purchase_batch, daily_revenue,
                                            rfm_state)
 from segmentum.streaming.state import KeyedTable, exists
@@ -179,3 +181,24 @@ def customer_visits(spark: SparkSession, root: str, gap: dt.timedelta = dt.timed
     query, table = start_visit_stream(spark, root, folder, gap, interval=None)
     query.awaitTermination()
     return table.visits.read()
+
+
+def start_live_segments(spark: SparkSession, root: str, folder: str, as_of: dt.date = scoring.DEFAULT_AS_OF,
+                        eps: float = 0.01, interval: str | None = "1 minute"):
+    """Start the stream that keeps every buyer's segment current; returns ``(query, live segments)``."""
+    live = LiveSegments(spark, folder)
+    writer = (_file_stream(spark, root, "purchases", PURCHASES).writeStream
+              .foreachBatch(lambda df, batch_id: apply_live_batch(df, live, f"stream-{batch_id}", as_of, eps))
+              .option("checkpointLocation", f"{folder}/_stream"))
+    writer = (writer.trigger(processingTime=interval) if interval
+              else writer.trigger(availableNow=True))
+    return writer.start(), live
+
+
+def live_rfm_segments(spark: SparkSession, root: str, as_of: dt.date = scoring.DEFAULT_AS_OF, eps: float = 0.01,
+                      folder: str | None = None) -> DataFrame:
+    """RFM values, scores and segment of every buyer, kept current from the purchase stream."""
+    folder = folder or run_folder(spark, "live_rfm_segments")
+    query, live = start_live_segments(spark, root, folder, as_of, eps, interval=None)
+    query.awaitTermination()
+    return live.segments.read().select(*SEGMENTS.names)
