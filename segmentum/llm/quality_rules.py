@@ -8,10 +8,11 @@ so do the limits.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections import Counter
 from functools import lru_cache
+from math import log2
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import functions as F
@@ -22,9 +23,12 @@ from segmentum.runtime import ship_package
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS, MOST_REPEATED_PERCENT, WINDOW = 10, 20, 5
 
-# From this many bytes on, the ratio of raw to compressed size must lie between these limits.
-BANDS = ((0, 0.0, 4.0), (256, 1.0, 3.5), (1024, 1.2, 3.5), (4096, 1.4, 4.0), (16384, 1.5, 5.0))
-CHUNK_BYTES, CHUNK_BAND, MOST_BAD_CHUNKS = 4096, (1.2, 4.0), 0.25
+# Ordinary prose compresses within these limits (raw size by compressed size) at these lengths
+# in bytes; between two lengths the limits follow the logarithm. Longer prose repeats more of
+# itself, so they rise. Lists of scraps, text with a mark after every word and the like lie above.
+BANDS = ((64, 0.0, 1.60), (256, 1.0, 1.75), (512, 1.1, 1.95), (1024, 1.2, 2.12), (2048, 1.3, 2.24), (4096, 1.4, 2.40),
+         (8192, 1.4, 2.58), (16384, 1.5, 2.66), (65536, 1.5, 2.90), (262144, 1.5, 3.10))
+CHUNK_BYTES, MOST_BAD_CHUNKS = 4096, 0.25
 
 _FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _VERDICT = f"struct<{', '.join(f'{name}: long' for name in _FIELDS)}, base_failed: boolean, kept: boolean>"
@@ -39,15 +43,21 @@ def ratio(data: bytes) -> float:
     return len(data) / len(_compressor().compress(data))
 
 
+def in_band(data: bytes) -> bool:
+    """Whether the text compresses like prose of its length."""
+    lengths, *limits = zip(*BANDS)
+    low, high = (np.interp(log2(len(data)), np.log2(lengths), limit) for limit in limits)
+    return low <= ratio(data) <= high
+
+
 def within_bands(data: bytes) -> bool:
     """Whether the text as a whole, and enough of its chunks, compress like prose."""
-    _, low, high = BANDS[bisect_right([b[0] for b in BANDS], len(data)) - 1]
-    if data and not low <= ratio(data) <= high:
+    if data and not in_band(data):
         return False
     chunks = [*range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
     if chunks and len(data) % CHUNK_BYTES:
         chunks.append(len(data) - CHUNK_BYTES)  # overlaps the one before
-    bad = sum(not CHUNK_BAND[0] <= ratio(data[at:at + CHUNK_BYTES]) <= CHUNK_BAND[1] for at in chunks)
+    bad = sum(not in_band(data[at:at + CHUNK_BYTES]) for at in chunks)
     return bad <= MOST_BAD_CHUNKS * len(chunks)
 
 

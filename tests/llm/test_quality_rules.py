@@ -64,3 +64,20 @@ def test_filler_counts_at_either_end():
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "text string")
     assert empty.where(quality_rules.quality_udf(spark)("text")["kept"]).count() == 0
+
+
+def test_some_texts_fail_by_their_ratio_alone():
+    rng = random.Random(8)
+    marked = " ".join(f"{word}{rng.choice(['$$$', '%%%', '&&&'])}" for word in prose(rng, 400).split())
+    scraps = "\n".join(f"{word}. |" for word in prose(rng, 400).split())
+    for text in (marked, scraps):
+        assert quality_rules.judge(text)[-2:] == (False, False)
+
+
+def test_bands_tell_labelled_texts_apart(spark, data_dir):
+    verdict = quality_rules.quality_udf(spark)("text").alias("v")
+    labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet").where("quality is not null")
+    rows = (spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").join(labels, "doc_id")
+            .select("quality", verdict).where("not v.base_failed").collect())
+    kept = {quality: [r.v.kept for r in rows if r.quality == quality] for quality in (0, 1)}
+    assert sum(kept[1]) >= 0.99 * len(kept[1]) and sum(kept[0]) <= 0.7 * len(kept[0])
