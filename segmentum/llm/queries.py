@@ -47,8 +47,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block every page by URL rules and its host's path templates."""
-    return url_filters.judge_urls(read_corpus(spark, root, "pages"), URL_RULES)
+    """Allow or block every page by URL rules and its host's path templates, labelled by the pages' words."""
+    return url_filters.judge_urls(read_corpus(spark, root, "pages"), URL_RULES,
+                                  bad=url_filters.suspect_content(F.col("html")))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 The templates of a host form a tree over path segments. Segments with a digit are
 variable and become one wildcard; so do branches whose labels do not differ significantly
-from those of their siblings. Branches without labels never join labelled ones. Where no
-page has a label, very many different segments become one wildcard too, which only
-shortens the list of templates.
+from those of their siblings. Branches without labels never join labelled ones; where no
+sibling has a label, nothing tells them apart and all become one.
 A template is rejected when nearly all labelled pages under it are bad; the share
 is smoothed, so templates with few labels or none are let through.
 """
@@ -18,12 +17,14 @@ from pyspark.sql import functions as F
 
 from segmentum.llm.tables import stored
 
+# Words that pages of gambling, pornography and spam can hardly avoid.
+SUSPECT_WORDS = ("adult", "bet", "bets", "casino", "escort", "jackpot", "poker", "porn", "sex", "slots", "spam", "viagra",
+                 "xxx")
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Path segments that form the tree; what lies deeper does not tell templates apart.
-DEPTH = 3
-# More different segments than this at one place are variable if none has a label.
-MOST_BRANCHES = 20
+# Levels of the tree. The last one holds all that remains of a path.
+DEPTH = 4
 # A branch joins its siblings from this many labels on, if the shares of bad pages
 # differ by less than this many standard errors.
 LEAST_LABELS, STANDARD_ERRORS = 5, 2.0
@@ -54,6 +55,11 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+def suspect_content(html: Column, words: tuple[str, ...] = SUSPECT_WORDS) -> Column:
+    """Whether a page has one of ``words`` as a whole word, in any case; null for a page without content."""
+    return html.rlike(rf"(?i)(?<![A-Za-z])({'|'.join(words)})(?![A-Za-z])")
+
+
 def rejected_templates(pages: DataFrame) -> DataFrame:
     """Add ``template`` and ``rejected`` to rows with ``host``, ``path`` and ``bad`` (null: no label)."""
     segments = F.split(F.regexp_replace("path", "^/", ""), "/")
@@ -61,6 +67,9 @@ def rejected_templates(pages: DataFrame) -> DataFrame:
     labels = [F.count("bad").alias("labels"), F.sum(F.col("bad").cast("long")).alias("bad_pages")]
     for level in range(DEPTH):
         segment = F.get(segments, F.lit(level))
+        if level == DEPTH - 1:
+            rest = F.slice(segments, level + 1, F.greatest(F.size(segments) - level, F.lit(0)))
+            segment = F.when(F.size(segments) > level, F.array_join(rest, "/"))
         rows = rows.withColumn("segment", F.when(segment.rlike("[0-9]"), "*").otherwise(segment))
         branches = rows.groupBy("host", "template", "segment").agg(*labels)
         branches = branches.select("host", "template", "segment", "labels",
@@ -101,8 +110,8 @@ def wildcard() -> Column:
     error = F.sqrt(pooled * (1 - pooled) * (F.lit(1.0) / F.col("labels") + F.lit(1.0) / rest))
     differs = F.abs(F.col("bad_pages") / F.col("labels") - rest_bad / rest) > STANDARD_ERRORS * error
     alike = F.when((F.col("labels") >= LEAST_LABELS) & (rest >= LEAST_LABELS), ~differs)
-    many = (F.col("width") > MOST_BRANCHES) & (F.col("all_labels") == 0)
-    return F.when(F.col("segment").isNotNull() & (many | F.coalesce(alike, F.lit(False))), "*").when(
+    alike = ((F.col("width") > 1) & (F.col("all_labels") == 0)) | F.coalesce(alike, F.lit(False))
+    return F.when(F.col("segment").isNotNull() & alike, "*").when(
         (F.col("segment") == "*") & (rest > 0), "#")
 
 

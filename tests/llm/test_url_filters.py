@@ -1,3 +1,6 @@
+import random
+import re
+
 from pyspark.sql import functions as F
 
 from segmentum.llm import url_filters
@@ -57,6 +60,59 @@ def test_pages_without_labels_do_not_inherit_a_verdict(spark):
     assert [got[i].verdict for i in range(len(got))] == ["block"] * len(blocked) + ["allow"] * len(clean)
 
 
+def plain_templates(pages):
+    """Template and verdict of every (host, path, bad), level by level with dictionaries."""
+    templates = [""] * len(pages)
+    for level in range(url_filters.DEPTH):
+        steps = []
+        for _, path, _ in pages:
+            parts = path.removeprefix("/").split("/")
+            step = (parts[level] if level < url_filters.DEPTH - 1 else "/".join(parts[level:])) if level < len(parts) else None
+            steps.append("*" if step and re.search("[0-9]", step) else step)
+        joints = [(host, template) for (host, _, _), template in zip(pages, templates)]
+        renamed = {}
+        for joint, step in set(zip(joints, steps)):
+            inside = [page[2] for page, j in zip(pages, joints) if j == joint and page[2] is not None]
+            own = [page[2] for page, j, s in zip(pages, joints, steps) if (j, s) == (joint, step) and page[2] is not None]
+            rest, odds = len(inside) - len(own), sum(inside) / max(1, len(inside))
+            alike = not inside and len({s for j, s in zip(joints, steps) if j == joint} - {None}) > 1
+            if min(len(own), rest) >= url_filters.LEAST_LABELS:
+                error = (odds * (1 - odds) * (1 / len(own) + 1 / rest)) ** 0.5
+                gap = abs(sum(own) / len(own) - (sum(inside) - sum(own)) / rest)
+                alike = gap <= url_filters.STANDARD_ERRORS * error
+            renamed[joint, step] = "*" if alike else "#" if step == "*" and rest else step
+        templates = [template if step is None else f"{template}/{renamed[joint, step]}"
+                     for template, joint, step in zip(templates, joints, steps)]
+    found = []
+    for (host, _, _), template in zip(pages, templates):
+        labels = [bad for (h, _, bad), t in zip(pages, templates) if (h, t) == (host, template) and bad is not None]
+        share = (sum(labels) + url_filters.PRIOR_PAGES / 2) / (len(labels) + url_filters.PRIOR_PAGES)
+        found.append((template, "block" if share >= url_filters.REJECT_SHARE else "allow"))
+    return found
+
+
+def test_tree_matches_a_plain_version(spark):
+    """Made-up pages: some sections of a host are mostly bad, others mixed, clean or without labels."""
+    rng, pages = random.Random(11), []
+    for _ in range(900):
+        parts = [rng.choice(["ads", "news", "shop", "2024", "x1"]), *(rng.choice("ab7") for _ in range(rng.choice([0, 0, 1, 2, 5])))]
+        odds = {"ads": 1, "news": 0.5, "shop": 0}.get(parts[0])
+        pages.append((rng.choice(["h.org", "k.org"]), "/" + "/".join(parts),
+                      None if odds is None or rng.random() < 0.3 else rng.random() < odds))
+    rows = [(i, f"http://{host}{path}", bad) for i, (host, path, bad) in enumerate(pages)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, is_bad boolean")
+    got = {r.page_id: (r.template, r.verdict) for r in url_filters.judge_urls(frame, {}, bad=F.col("is_bad")).collect()}
+    want = plain_templates(pages)
+    assert [got[i] for i in range(len(pages))] == want
+    assert {verdict for _, verdict in want} == {"allow", "block"}
+
+
+def test_words_in_the_content_label_a_page(spark):
+    """Made-up pages."""
+    pages = spark.createDataFrame([("<p>Best CASINO_</p>",), ("<p>Sussex, alphabet</p>",), ("",), (None,)], "html string")
+    assert [r[0] for r in pages.select(url_filters.suspect_content(F.col("html"))).collect()] == [True, False, False, None]
+
+
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, host string")
     assert url_filters.judge_urls(pages, RULES).count() == 0
