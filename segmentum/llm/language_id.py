@@ -8,7 +8,6 @@ texts in windows, thousands at a time.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +26,6 @@ STEPS, BATCH, RATE = 300, 256, 0.01
 # Windows that run together when texts are labelled.
 TOGETHER = 4096
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -195,7 +193,7 @@ def language_udf(docs: DataFrame, network: Network | None):
         found = []
         for at in range(0, len(texts), 128):
             part = [text or "" for text in texts.slice(at, 128).to_pylist()]
-            known = [i for i, text in enumerate(part) if network and LETTER.search(text)]
+            known = [i for i, text in enumerate(part) if network and any(map(str.isalpha, text))]
             labels = dict(zip(known, network.classify([part[i] for i in known]))) if known else {}
             found += [labels.get(i, (UNKNOWN, 0.0)) for i in range(len(part))]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
