@@ -134,7 +134,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id",
     parts = parts.withColumn("ruled", ruled)
     if bad is None:
         parts = parts.withColumn("bad", F.col("ruled") == "block")
-    judged = rejected_templates(parts)
+    judged = rejected_templates(stored(parts, "url_parts"))  # labels may come from long texts
     own = F.when(F.col("rejected") & (F.col("host") != ""), "block").otherwise("allow")
     return judged.select(key, "host", "path", "rule",
                          F.coalesce("ruled", own).alias("verdict"), "template")
