@@ -739,3 +739,23 @@ SELECT customer_id, min(event_ts) AS visit_start, max(event_ts) AS visit_end, co
        count(*) FILTER (event_type = 'wishlist_add') AS wishlist_adds,
        count(*) FILTER (event_type = 'cart_abandon') AS cart_abandons
 FROM numbered GROUP BY customer_id, visit"""
+
+PURCHASE_FACTS_SQL = f"""WITH {LATEST}, hist AS ({CUSTOMER_HISTORY_SCD2_SQL}),
+months AS ({SEGMENT_SNAPSHOT_HISTORY_SQL})
+SELECT p.txn_id, p.customer_id, p.txn_date, p.amount, {_norm('p.category')} AS category,
+       {_norm('h.city')} AS city, {_norm('h.channel')} AS channel, m.rfm_segment AS segment_before
+FROM latest p
+LEFT JOIN hist h ON h.customer_id = p.customer_id AND (h.valid_from IS NULL OR h.valid_from <= p.txn_date)
+LEFT JOIN months m ON m.customer_id = p.customer_id AND m.as_of = date_trunc('month', p.txn_date)
+WHERE p.customer_id IS NOT NULL AND p.txn_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY p.txn_id ORDER BY h.version DESC NULLS LAST) = 1"""
+
+DASHBOARD_CUBE_SQL = f"""WITH {LATEST}, {FEATURES}, {QCUT}, {REGISTERED}, sold AS (
+  SELECT CAST(date_trunc('month', p.txn_date) AS DATE) AS month, q.rfm_segment, {_norm('r.channel')} AS channel,
+         {_norm('p.category')} AS category, p.customer_id, p.amount
+  FROM latest p LEFT JOIN qseg q ON q.customer_id = p.customer_id LEFT JOIN reg r ON r.customer_id = p.customer_id
+  WHERE p.customer_id IS NOT NULL)
+SELECT CAST(grouping(month, rfm_segment, channel, category) AS INTEGER) AS level, month, rfm_segment, channel,
+       category, count(*) AS purchases, count(DISTINCT customer_id) AS buyers,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS revenue
+FROM sold GROUP BY CUBE (month, rfm_segment, channel, category)"""

@@ -1,4 +1,4 @@
-"""Jobs that maintain stored tables: segment history and the customer 360 table."""
+"""Jobs that maintain stored tables: segment history, customer 360, purchase facts and the dashboard cube."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentum.operators import engagement, profiles, rfm
+from segmentum.operators import engagement, facts, profiles, rfm
 from segmentum.plans import jobs
 from segmentum.runtime import run_folder
 from segmentum.sources import snapshots
@@ -81,3 +81,28 @@ def customer_360_table(spark: SparkSession, root: str, table_dir: str | None = N
     table_dir = table_dir or run_folder(spark, "customer_360_table")
     snapshots.publish(customer_360(spark, root), table_dir)
     return snapshots.read_current(spark, table_dir)
+
+
+def purchase_facts(spark: SparkSession, root: str, table_dir: str | None = None,
+                   months=HISTORY_DATES) -> DataFrame:
+    """Publish all purchases with the city, channel and segment their buyers had at the time.
+
+    ``months`` are the first days of the months for which segments are computed.
+    """
+    table_dir = table_dir or run_folder(spark, "purchase_facts")
+    latest = jobs.latest_purchases(spark, root)
+    history = profiles.profile_history(read_table(spark, root, "customers"),
+                                       read_table(spark, root, "customer_updates"))
+    found = facts.purchase_facts(latest, history, rfm.monthly_snapshots(latest, list(months)))
+    snapshots.publish(found, table_dir)
+    return snapshots.read_current(spark, table_dir)
+
+
+def dashboard_cube(spark: SparkSession, root: str, table_dir: str | None = None,
+                   as_of=rfm.DEFAULT_AS_OF) -> DataFrame:
+    """Publish purchases, buyers and revenue by month, segment, channel and category, with all subtotals."""
+    table_dir = table_dir or run_folder(spark, "dashboard_cube")
+    cube = facts.dashboard_cube(jobs.latest_purchases(spark, root), jobs.qcut_segments(spark, root, as_of),
+                                jobs._customers(spark, root))
+    snapshots.publish(cube, table_dir)
+    return snapshots.read_current(spark, table_dir)
