@@ -1,22 +1,28 @@
 """Engagement event streams: clean ingestion and daily counts per customer.
 
-Redeliveries are removed with the stream's own state store
-(``dropDuplicates("event_id")``), which is checkpointed with the stream, so a
-restart neither loses nor repeats events. No watermark is set: an event counts
-however late it arrives. For very long-running streams, use the RocksDB state
-store provider so the seen ids live on disk.
+The ingested event table is itself the record of the events seen so far. It is
+partitioned by month, and copies share their ``event_ts``, so a batch is compared
+only with the months its events fall into, and nothing is kept in memory between
+batches.
+
+The daily counts remove redeliveries with the stream's own state store
+(``dropDuplicates("event_id")``), which is checkpointed with the stream. Either way a
+restart neither loses nor repeats events, and an event counts however late it
+arrives. For very long-running counts, use the RocksDB state store provider so the
+seen ids live on disk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmentum.functions.text import norm_event_type
 from segmentum.operators.dedup import EVENT_TYPES
 from segmentum.operators.engagement import DAILY_COLUMNS
-from segmentum.streaming.state import KeyedTable
+from segmentum.sources.schemas import ENGAGEMENT_EVENTS
+from segmentum.streaming.state import KeyedTable, exists
 
 DAILY_ENGAGEMENT = T.StructType(
     [T.StructField("customer_id", T.LongType()), T.StructField("event_date", T.DateType())]
@@ -32,17 +38,36 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
             .withColumn("event_type", norm_event_type("event_type")))
 
 
+def stored_events(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Events of an ingested table, with the ``batch`` that wrote them and their ``month``."""
+    schema = T.StructType(ENGAGEMENT_EVENTS.fields + [T.StructField("batch", T.LongType()),
+                                                      T.StructField("month", T.DateType())])
+    if not exists(spark, table_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table_dir)
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, events_dir: str, quarantine_dir: str) -> None:
-    """Write one micro-batch: known types to the event table, others to quarantine.
+    """Write the new events of one micro-batch: known types to the event table, others to quarantine.
 
     Each batch writes its own partition folder in overwrite mode, so a replayed
     batch replaces its earlier attempt instead of appending twice.
     """
+    spark = batch.sparkSession
+    arrived = first_arrivals(batch).withColumn("month", F.trunc("event_ts", "month").cast("date")).persist()
+    months = [r.month for r in arrived.select("month").distinct().collect()]
+    new = arrived
+    for table_dir in (events_dir, quarantine_dir):
+        seen = stored_events(spark, table_dir).where((F.col("batch") < batch_id) & F.col("month").isin(months))
+        new = new.join(seen.select("event_id"), "event_id", "left_anti")
+    new = new.select(*CLEAN_COLUMNS, "month").persist()
     known = F.col("event_type").isin(EVENT_TYPES)
-    batch.where(known).select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(
-        f"{events_dir}/batch={batch_id}")
-    (batch.where(~known).select(*CLEAN_COLUMNS, F.lit("unknown event_type").alias("reason"))
-     .write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}"))
+    for rows, table_dir in ((new.where(known), events_dir),
+                            (new.where(~known).withColumn("reason", F.lit("unknown event_type")), quarantine_dir)):
+        (rows.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
+         .parquet(f"{table_dir}/batch={batch_id}"))
+    new.unpersist()
+    arrived.unpersist()
 
 
 def daily_counts(stream: DataFrame) -> DataFrame:

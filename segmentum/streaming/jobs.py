@@ -22,7 +22,7 @@ from segmentum.streaming import events as ev
 from segmentum.streaming.live_segments import SEGMENTS, LiveSegments, apply_live_batch
 from segmentum.streaming.purchases import (PurchaseTables, apply_purchase_batch, daily_revenue,
                                            rfm_state)
-from segmentum.streaming.state import KeyedTable, exists
+from segmentum.streaming.state import KeyedTable
 from segmentum.streaming.visits import VisitTable, apply_event_batch
 
 
@@ -125,16 +125,13 @@ def engagement_event_ingest(spark: SparkSession, root: str, folder: str | None =
     """Clean event table from the event stream; unknown types go to quarantine."""
     folder = folder or run_folder(spark, "engagement_event_ingest")
     events_dir, quarantine_dir = f"{folder}/events", f"{folder}/quarantine"
-    stream = ev.first_arrivals(_file_stream(spark, root, "engagement_events", ENGAGEMENT_EVENTS))
-    query = (stream.writeStream
+    query = (_file_stream(spark, root, "engagement_events", ENGAGEMENT_EVENTS).writeStream
              .foreachBatch(lambda df, batch_id: ev.ingest_batch(df, batch_id, events_dir,
                                                                 quarantine_dir))
              .option("checkpointLocation", f"{folder}/_stream")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if not exists(spark, events_dir):
-        return spark.createDataFrame([], ENGAGEMENT_EVENTS)
-    return spark.read.schema(ENGAGEMENT_EVENTS).parquet(events_dir).select(*ev.CLEAN_COLUMNS)
+    return ev.stored_events(spark, events_dir).select(*ev.CLEAN_COLUMNS)
 
 
 def start_engagement_stream(spark: SparkSession, root: str, folder: str,
