@@ -44,6 +44,8 @@ class LibraryEncoder(WordEncoder):
     tokens that end a word.
     """
 
+    most_known = 300_000
+
     def __init__(self, definition: str):
         super().__init__()
         self.library, self.spaced = Tokenizer.from_str(definition), Tokenizer.from_str(definition)

@@ -8,8 +8,6 @@ from abc import ABC, abstractmethod
 
 import pyarrow as pa
 
-# Encoded words that a worker remembers; beyond that it starts afresh.
-MOST_KNOWN = 150_000
 # Texts that are looked up together.
 SLICE = 256
 
@@ -47,6 +45,9 @@ class WordEncoder(ABC):
     A word is encoded when it first occurs and looked up from then on.
     """
 
+    # Encoded words that a worker remembers; beyond that it starts afresh.
+    most_known = 150_000
+
     def __init__(self) -> None:
         self.known: dict[str, bytes] = {}
 
@@ -57,7 +58,7 @@ class WordEncoder(ABC):
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text, in the same form; null counts as empty."""
         split = [words_of(text or "") for text in texts]
-        if len(self.known) > MOST_KNOWN:
+        if len(self.known) > self.most_known:
             self.known.clear()
         new = list(set().union(*split) - self.known.keys())
         self.known.update(zip(new, self.encode_words(new)))
