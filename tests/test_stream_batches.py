@@ -40,7 +40,8 @@ def batches(folder):
     ("streaming_rfm_state", "sum(frequency)"),
     ("live_rfm_segments", "sum(frequency)"),
     ("streaming_engagement_daily", "sum(page_views)"),
-    ("customer_visits", "sum(events)")])
+    ("customer_visits", "sum(events)"),
+    ("engagement_event_ingest", "count(event_id)")])
 def test_small_files_share_a_batch_and_copies_count_once(spark, tmp_path, job, counted):
     sold = counted in ("sum(frequency)", "sum(purchases)")
     name, schema, make = (("purchases", PURCHASES, made_up_purchases) if sold else
