@@ -12,7 +12,7 @@ from segmentum.streaming.purchases import PurchaseTables, apply_purchase_batch
 
 
 def made_up_delivery(txn, amount, day, customer=1, category=None):
-    return txn, customer, None, amount and Decimal(amount), category, None, None, dt.datetime(2024, 1, day)
+    return txn, customer, None, None if amount is None else Decimal(amount), category, None, None, dt.datetime(2024, 1, day)
 
 
 def test_plain_merges_keep_the_latest_delivery_without_staging(spark):
