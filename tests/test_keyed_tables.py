@@ -65,3 +65,12 @@ def test_two_merges_at_once_are_refused(table):
     number, folders = table._newest_list()
     with pytest.raises(RuntimeError, match="another job"):
         table._switch(number, folders)
+
+
+def test_picked_rows_of_new_buckets_are_written_as_they_are(table):
+    def pick(rows):
+        raise AssertionError("there is nothing to pick from")
+
+    table.merge(table.spark.createDataFrame([(41, "i"), (52, "j")], SCHEMA), pick, picked=True)
+    table.merge(table.spark.createDataFrame([(3, "k"), (63, "l")], SCHEMA), lambda rows: rows, picked=True)
+    assert content(table) == [(1, "a"), (15, "c"), (2, "b"), (3, "k"), (41, "i"), (52, "j"), (63, "l"), (None, "d")]

@@ -36,3 +36,8 @@ def test_pairs_of_deliveries_are_ordered_as_the_latest_one_is_picked(spark):
     picked = {r.txn_id: tuple(r) for r in latest_deliveries(a.union(b)).collect()}
     first = a.join(b, a.txn_id == b.txn_id).select(a.txn_id, comes_first(lambda c: a[c], lambda c: b[c]).alias("first"))
     assert {r.txn_id: both[0 if r["first"] else 1][r.txn_id] for r in first.collect()} == picked
+
+
+def test_deliveries_are_sorted_once(spark):
+    latest = latest_deliveries(spark.createDataFrame([made_up_delivery(1, 5, 1)], PURCHASES))
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
