@@ -60,3 +60,10 @@ def test_loader_stores_kept_and_rejected_rows(spark, data_dir):
     for name in NAMES:
         assert spark.read.parquet(f"{out}/{name}").count() == counts[name, "kept"]
         assert rejected.where(F.col("table_name") == name).count() == counts[name, "rejected"]
+
+
+def test_compressed_files_give_the_same_rows(spark, data_dir):
+    table, folder = read_table(spark, f"{data_dir}/sf0.001", "customers"), new_folder()
+    write_csv(table, f"{folder}/customers.csv", compression="gzip")
+    assert {name.rpartition(".")[2] for name in os.listdir(f"{folder}/customers.csv") if name.startswith("part-")} == {"gz"}
+    assert sorted(read_table(spark, folder, "customers").collect(), key=str) == sorted(table.collect(), key=str)
