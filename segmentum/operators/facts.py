@@ -34,12 +34,13 @@ def purchase_facts(latest: DataFrame, history: DataFrame, snapshots: DataFrame)
     holds = ((F.col("customer_id") == F.col("owner"))
              & (F.col("valid_from").isNull() | (F.col("valid_from") <= day_start))
              & (F.col("valid_to").isNull() | (F.col("valid_to") > day_start)))
-    segments = snapshots.select("customer_id", F.col("as_of").alias("month"),
-                                F.col("rfm_segment").alias("segment_before"))
+    # One row per buyer, so that days are dealt out by buyer once for both joins.
+    segments = snapshots.groupBy("customer_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("as_of", "rfm_segment"))).alias("segments"))
+    month = F.trunc("txn_date", "month").cast("date")
     known = (days.join(versions, holds, "left").drop("owner")
-             .withColumn("month", F.trunc("txn_date", "month").cast("date"))
-             .join(segments, ["customer_id", "month"], "left")
-             .select("customer_id", "txn_date", "city", "channel", "segment_before"))
+             .join(segments, "customer_id", "left")
+             .select("customer_id", "txn_date", "city", "channel", F.col("segments")[month].alias("segment_before")))
     return sold.join(known, ["customer_id", "txn_date"]).select(*FACT_COLUMNS)
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from segmentum.operators import engagement, facts, profiles, rfm
 from segmentum.plans import jobs
-from segmentum.runtime import run_folder
+from segmentum.runtime import run_folder, shuffles_sized_for
 from segmentum.sources import snapshots
-from segmentum.sources.tables import read_table
+from segmentum.sources.tables import read_table, stored_bytes
 
 
 def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -28,10 +28,11 @@ HISTORY_DATES = month_starts(dt.date(2023, 2, 1), dt.date(2025, 1, 1))
 def write_segment_history(spark: SparkSession, root: str, table_dir: str,
                           as_of_dates=HISTORY_DATES) -> None:
     """Compute the snapshots for ``as_of_dates`` and replace just their partitions."""
-    snap = rfm.monthly_snapshots(jobs.latest_purchases(spark, root), list(as_of_dates))
-    (snap.select("as_of", "customer_id", "r_score", "f_score", "m_score", "rfm_segment")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of").parquet(table_dir))
+    with shuffles_sized_for(spark, stored_bytes(spark, root, "purchases")):
+        snap = rfm.monthly_snapshots(jobs.latest_purchases(spark, root), list(as_of_dates))
+        (snap.select("as_of", "customer_id", "r_score", "f_score", "m_score", "rfm_segment")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("as_of").parquet(table_dir))
 
 
 def segment_snapshot_history(spark: SparkSession, root: str,
@@ -90,11 +91,16 @@ def purchase_facts(spark: SparkSession, root: str, table_dir: str | None = None,
     ``months`` are the first days of the months for which segments are computed.
     """
     table_dir = table_dir or run_folder(spark, "purchase_facts")
-    latest = jobs.latest_purchases(spark, root)
-    history = profiles.profile_history(read_table(spark, root, "customers"),
-                                       read_table(spark, root, "customer_updates"))
-    found = facts.purchase_facts(latest, history, rfm.monthly_snapshots(latest, list(months)))
-    snapshots.publish(found, table_dir)
+    with shuffles_sized_for(spark, stored_bytes(spark, root, "purchases")):
+        # Stored once for the segments and the facts.
+        latest_dir = run_folder(spark, "latest_purchases")
+        (jobs.latest_purchases(spark, root).select("txn_id", "customer_id", "txn_date", "amount", "category")
+         .write.parquet(latest_dir))
+        latest = spark.read.parquet(latest_dir)
+        history = profiles.profile_history(read_table(spark, root, "customers"),
+                                           read_table(spark, root, "customer_updates"))
+        found = facts.purchase_facts(latest, history, rfm.monthly_snapshots(latest, list(months)))
+        snapshots.publish(found, table_dir)
     return snapshots.read_current(spark, table_dir)
 
 
