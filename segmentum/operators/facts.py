@@ -7,7 +7,7 @@ not end up as one large join key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentum.functions.text import norm
@@ -44,31 +44,42 @@ def purchase_facts(latest: DataFrame, history: DataFrame, snapshots: DataFrame)
     return sold.join(known, ["customer_id", "txn_date"]).select(*FACT_COLUMNS)
 
 
-def dashboard_cube(latest: DataFrame, segments: DataFrame, customers: DataFrame) -> DataFrame:
+def buyer_totals(latest: DataFrame) -> DataFrame:
+    """Purchases ``n``, spend ``s`` and ``last`` date per buyer, month and category.
+
+    ``latest`` has one row per purchase. Purchases without buyer are left out.
+    """
+    return (latest.where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id", F.trunc("txn_date", "month").cast("date").alias("month"),
+                     norm("category").alias("category"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"), F.max("txn_date").alias("last")))
+
+
+def dashboard_cube(totals: DataFrame, segments: DataFrame, customers: DataFrame) -> DataFrame:
     """Purchases, buyers and revenue by month, segment, channel and category, with all subtotals.
 
-    ``latest`` has one row per purchase, ``segments`` and ``customers`` one row per buyer.
+    ``totals`` is that of :func:`buyer_totals`, ``segments`` and ``customers`` have one row per buyer.
     ``level`` tells which dimensions a row sums over: 8 for month, 4 for segment, 2 for channel
-    and 1 for category, added up. Segment and channel belong to the buyer, so a buyer counts
-    once per month and category, and the buyers of larger groups are plain sums.
+    and 1 for category, added up. Segment and channel belong to the buyer, so a buyer counts once
+    over all months, once a month and once a category: in the first of its rows there. These
+    counts add up like purchases, so the subtotals are sums of a few cells and never of buyers.
+    The number behind ``buyers_`` is the part of ``level`` for month and category it is meant for.
     """
-    per_buyer = (latest.where(F.col("customer_id").isNotNull())
-                 .groupBy("customer_id", F.trunc("txn_date", "month").cast("date").alias("month"),
-                          norm("category").alias("category"))
-                 .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("revenue")))
-    buyer, month, category = (F.col(c) for c in ("customer_id", "month", "category"))
-    counted = (per_buyer.groupingSets([[buyer, month, category], [buyer, month], [buyer, category], [buyer]],
-                                      buyer, month, category)
-               .agg((F.grouping("month") * 8 + F.grouping("category")).cast("int").alias("over"),
-                    F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")))
+    def first(*within: str) -> F.Column:
+        w = Window.partitionBy("customer_id", *within).orderBy(*[c for c in ("month", "category") if c not in within])
+        return (F.row_number().over(w) == 1).cast("long")
+
+    counted = totals.select("customer_id", "month", "category", "n", "s", F.lit(1).alias("buyers_0"),
+                            first("month").alias("buyers_1"), first("category").alias("buyers_8"),
+                            first().alias("buyers_9"))
     known = (counted.join(segments.select("customer_id", "rfm_segment"), "customer_id", "left")
              .join(customers.select("customer_id", norm("channel").alias("channel")), "customer_id", "left"))
-    over, segment, channel = F.col("over"), F.col("rfm_segment"), F.col("channel")
-    fixed = [over, month, category]
-    return (known.groupingSets([[*fixed, segment, channel], [*fixed, segment], [*fixed, channel], fixed],
-                               *fixed, segment, channel)
-            .agg((F.grouping("rfm_segment") * 4 + F.grouping("channel") * 2).cast("int").alias("over_buyer"),
-                 F.sum("purchases").alias("purchases"), F.count(F.lit(1)).alias("buyers"),
-                 F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
-            .select((over + F.col("over_buyer")).alias("level"), "month", "rfm_segment", "channel", "category",
-                    "purchases", "buyers", "revenue"))
+    dimensions = ["month", "rfm_segment", "channel", "category"]
+    counts = ["buyers_0", "buyers_1", "buyers_8", "buyers_9"]
+    cells = known.groupBy(*dimensions).agg(*[F.sum(c).alias(c) for c in ["n", "s", *counts]])
+    summed_over = F.col("level").bitwiseAND(F.lit(9))
+    return (cells.cube(*dimensions)
+            .agg(F.grouping_id().cast("int").alias("level"), F.sum("n").alias("purchases"),
+                 F.sum("s").cast("decimal(20,2)").alias("revenue"), *[F.sum(c).alias(c) for c in counts])
+            .select("level", *dimensions, "purchases",
+                    F.coalesce(*[F.when(summed_over == int(c[-1]), F.col(c)) for c in counts]).alias("buyers"), "revenue"))

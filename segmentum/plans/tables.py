@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from segmentum.operators import engagement, facts, profiles, rfm
 from segmentum.plans import jobs
-from segmentum.runtime import run_folder, shuffles_sized_for
+from segmentum.runtime import checkpoint_root, run_folder, shuffles_sized_for
 from segmentum.sources import snapshots
 from segmentum.sources.tables import read_table, stored_bytes
 
@@ -108,7 +108,9 @@ def dashboard_cube(spark: SparkSession, root: str, table_dir: str | None = None,
                    as_of=rfm.DEFAULT_AS_OF) -> DataFrame:
     """Publish purchases, buyers and revenue by month, segment, channel and category, with all subtotals."""
     table_dir = table_dir or run_folder(spark, "dashboard_cube")
-    cube = facts.dashboard_cube(jobs.latest_purchases(spark, root), jobs.qcut_segments(spark, root, as_of),
-                                jobs._customers(spark, root))
-    snapshots.publish(cube, table_dir)
+    with shuffles_sized_for(spark, stored_bytes(spark, root, "purchases")):
+        checkpoint_root(spark)
+        totals = facts.buyer_totals(jobs.latest_purchases(spark, root)).checkpoint()
+        segments = rfm.score_qcut(rfm.groups_from_dim(totals, as_of, keep_null_id=False))
+        snapshots.publish(facts.dashboard_cube(totals, segments, jobs._customers(spark, root)), table_dir)
     return snapshots.read_current(spark, table_dir)
